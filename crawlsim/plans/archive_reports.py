@@ -81,3 +81,48 @@ def union_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = A.manifest(T.crawl_files(spark, data_dir))
     corpus = TT.line_title_sentences(T.warc_records(spark, data_dir))
     return entries.join(corpus, "path").select("path", "tokens")
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).
+
+_WARC_TYPE_SQL = "list_filter(headers, lambda h: lower(h.name) = 'warc-type')[-1].value"
+
+DISCOVER_ARCHIVES_SQL = """
+SELECT DISTINCT 'warc' AS mode, path FROM crawl_files
+WHERE regexp_extract(path, '([^/]*)$', 1) NOT SIMILAR TO '[_.].*'
+  AND contains(path, '/warc/') AND contains(regexp_extract(path, '([^/]*)$', 1), '.gz')
+UNION ALL
+SELECT DISTINCT 'wet' AS mode, path FROM crawl_files
+WHERE regexp_extract(path, '([^/]*)$', 1) NOT SIMILAR TO '[_.].*'
+  AND contains(path, '/wet/')"""
+
+SAMPLE_FIRST_ARCHIVE_SQL = """
+WITH cand AS (
+  SELECT DISTINCT path FROM crawl_files
+  WHERE regexp_extract(path, '([^/]*)$', 1) NOT SIMILAR TO '[_.].*'),
+warc AS (
+  SELECT min(c.path) AS path FROM cand c
+  WHERE contains(c.path, '/warc/') AND contains(regexp_extract(c.path, '([^/]*)$', 1), '.gz')
+    AND EXISTS (SELECT 1 FROM warc_records r WHERE r.path = c.path
+                AND len(list_filter(r.headers,
+                                    lambda h: lower(h.name) = 'warc-target-uri')) > 0)),
+wet AS (SELECT min(path) AS path FROM cand WHERE contains(path, '/wet/'))
+SELECT 'warc' AS mode, path FROM warc WHERE path IS NOT NULL
+UNION ALL
+SELECT 'wet' AS mode, path FROM wet WHERE path IS NOT NULL"""
+
+SCAN_MANIFEST_SEGMENTS_SQL = f"""
+WITH m AS (SELECT path FROM crawl_files WHERE kind = 'warc' ORDER BY path LIMIT 1),
+recs AS (SELECT * FROM warc_records
+         QUALIFY row_number() OVER (PARTITION BY path, record_no) = 1)
+SELECT r.path, r.record_no, {_WARC_TYPE_SQL.replace('headers', 'r.headers')} AS warc_type
+FROM m JOIN recs r USING (path)"""
+
+SCAN_NUMBERED_SEGMENTS_SQL = f"""
+WITH ids AS (SELECT unnest([1, 2]) AS i),
+recs AS (SELECT * FROM warc_records
+         QUALIFY row_number() OVER (PARTITION BY path, record_no) = 1)
+SELECT r.path, r.record_no, {_WARC_TYPE_SQL.replace('headers', 'r.headers')} AS warc_type,
+       octet_length(r.payload) AS payload_bytes
+FROM ids JOIN recs r ON ends_with(r.path, '-' || lpad(CAST(ids.i AS VARCHAR), 5, '0') || '.warc.gz')"""

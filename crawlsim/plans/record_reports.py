@@ -83,3 +83,92 @@ def upsert_warc_collection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all records into an empty collection keyed by record id."""
     table = fresh_dir(spark, "warc_by_id")
     return merge_by_record_id(T.warc_records(spark, data_dir), table)
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states the same results; tests compare the queries above with it.
+
+_DISTINCT_WARC_SQL = """
+recs AS (SELECT * FROM warc_records
+         QUALIFY row_number() OVER (PARTITION BY path, record_no) = 1)"""
+
+
+def _last_header_sql(name: str) -> str:
+    return (f"list_filter(headers, lambda h: lower(h.name) = '{name}')[-1].value")
+
+
+def _has_header_sql(name: str) -> str:
+    return f"len(list_filter(headers, lambda h: lower(h.name) = '{name}')) > 0"
+
+
+_WS_CLASS_SQL = (r"[\t\n\x0b\f\r \x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                 r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
+
+
+def _strip_sql(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{_WS_CLASS_SQL}+|{_WS_CLASS_SQL}+$', '', 'g')"
+
+
+FILTER_TARGET_URI_SQL = f"""
+WITH {_DISTINCT_WARC_SQL}
+SELECT path, record_no, {_last_header_sql('warc-type')} AS warc_type
+FROM recs WHERE {_has_header_sql('warc-target-uri')}"""
+
+FLATTEN_HEADERS_SQL = f"""
+WITH {_DISTINCT_WARC_SQL}
+SELECT path, record_no,
+       {_last_header_sql('warc-type')} AS warc_type,
+       {_last_header_sql('warc-date')} AS warc_date,
+       {_last_header_sql('warc-record-id')} AS warc_record_id,
+       {_last_header_sql('warc-target-uri')} AS warc_target_uri,
+       {_last_header_sql('content-type')} AS content_type,
+       {_last_header_sql('content-length')} AS content_length
+FROM recs"""
+
+CAP_PAYLOAD_SQL = f"""
+WITH {_DISTINCT_WARC_SQL}
+SELECT path, record_no, headers,
+       CASE WHEN octet_length(payload) <= 3000000 THEN payload
+            ELSE unhex(substring(hex(payload), 1, 6000000)) END AS content,
+       octet_length(payload) AS payload_bytes
+FROM recs"""
+
+HEADER_KEY_INVENTORY_SQL = f"""
+WITH {_DISTINCT_WARC_SQL},
+names AS (SELECT path, record_no, lower(unnest(headers).name) AS name FROM recs)
+SELECT name, count(DISTINCT (path, record_no)) AS records, count(*) AS occurrences
+FROM names GROUP BY name"""
+
+RECORDS_BY_TYPE_SQL = f"""
+WITH {_DISTINCT_WARC_SQL}
+SELECT lower({_strip_sql(_last_header_sql('warc-type'))}) AS warc_type,
+       count(*) AS records, sum(octet_length(payload)) AS payload_bytes
+FROM recs GROUP BY 1"""
+
+HOST_RECORD_COUNTS_SQL = f"""
+WITH {_DISTINCT_WARC_SQL},
+u AS (SELECT {_strip_sql(_last_header_sql('warc-target-uri'))} AS uri,
+             lower({_strip_sql(_last_header_sql('warc-type'))}) AS t
+      FROM recs)
+SELECT CASE WHEN strpos(uri, '://') > 0
+            THEN lower(regexp_extract(uri, '^.*?://([^/?#:]*)', 1)) END AS host,
+       count(*) AS records, count(*) FILTER (WHERE t = 'response') AS pages
+FROM u WHERE uri IS NOT NULL GROUP BY 1"""
+
+INGEST_COUNTS_SQL = f"""
+WITH {_DISTINCT_WARC_SQL}
+SELECT path, count(*) AS records_seen,
+       count(*) FILTER (WHERE {_has_header_sql('warc-target-uri')}) AS records_loaded
+FROM recs GROUP BY path"""
+
+UPSERT_WARC_COLLECTION_SQL = f"""
+WITH {_DISTINCT_WARC_SQL},
+k AS (SELECT {_strip_sql(_last_header_sql('warc-record-id'))} AS record_id, path, record_no,
+             {_last_header_sql('warc-type')} AS warc_type,
+             {_last_header_sql('warc-target-uri')} AS target_uri,
+             octet_length(payload) AS payload_bytes
+      FROM recs)
+SELECT record_id, path, record_no, warc_type, target_uri, payload_bytes FROM k
+WHERE record_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY path DESC, record_no DESC) = 1"""

@@ -208,3 +208,133 @@ def resume_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_pages_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report rows without writing them."""
     return similar_pages(_pages(spark, data_dir))
+
+
+# --------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names) that
+# states the same results; tests compare the queries above with it.
+
+_USABLE_PAGES_SQL = """
+usable AS (
+  SELECT page_id, uri, title, vector,
+         sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS nrm
+  FROM page_vectors
+  WHERE vector IS NOT NULL AND list_bool_or(list_transform(vector, lambda x: x <> 0))
+)"""
+
+_PAIR_SCORE_SQL = ("list_sum(list_transform(list_zip(q.vector, p.vector), "
+                   "lambda e: e[1] * e[2])) / (q.nrm * p.nrm)")
+
+COUNT_PAGE_VECTORS_SQL = "SELECT count(*) AS n FROM page_vectors"
+
+SCAN_PAGE_VECTORS_SQL = "SELECT page_id, uri, title, vector FROM page_vectors"
+
+VECTOR_NORM_SQL = """
+SELECT page_id, sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS norm
+FROM page_vectors"""
+
+VECTOR_DOT_SQL = f"""
+WITH {_USABLE_PAGES_SQL},
+ref AS (SELECT vector FROM usable ORDER BY page_id LIMIT 1)
+SELECT p.page_id,
+       CASE WHEN len(p.vector) = len(ref.vector) THEN
+         list_sum(list_transform(list_zip(p.vector, ref.vector), lambda e: e[1] * e[2])) END AS dot
+FROM page_vectors p, ref"""
+
+COSINE_SIMILARITY_SQL = f"""
+WITH {_USABLE_PAGES_SQL},
+q AS (SELECT vector, nrm FROM usable ORDER BY page_id LIMIT 1),
+p AS (SELECT page_id, vector,
+             sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS nrm FROM page_vectors)
+SELECT p.page_id,
+       CASE WHEN len(p.vector) = len(q.vector) AND p.nrm > 0 THEN {_PAIR_SCORE_SQL} END
+         AS similarity
+FROM p, q"""
+
+VECTOR_ADD_SCALE_SQL = """
+WITH v AS (SELECT vector FROM page_vectors WHERE vector IS NOT NULL),
+n AS (SELECT count(*) AS n FROM v),
+e AS (SELECT i, sum(x) AS s
+      FROM (SELECT unnest(vector) AS x, unnest(range(1, len(vector) + 1)) AS i FROM v)
+      GROUP BY i)
+SELECT n.n, CASE WHEN n.n > 0 THEN
+  (SELECT list(s / n.n ORDER BY i) FROM e) END AS centroid
+FROM n"""
+
+SELECT_QUERY_PAGES_SQL = f"""
+WITH {_USABLE_PAGES_SQL},
+first AS (SELECT page_id, row_number() OVER (ORDER BY page_id) - 1 AS position
+          FROM (SELECT page_id FROM usable ORDER BY page_id LIMIT 1000)),
+m AS (SELECT count(*) AS m FROM first)
+SELECT CAST(position AS INTEGER) AS position, page_id
+FROM first, m
+WHERE position >= least(0, greatest(m.m - 100, 0))
+  AND position < least(0, greatest(m.m - 100, 0)) + 100"""
+
+_TOP_K_SQL = """
+SELECT query_id, CAST(rank AS INTEGER) AS rank, page_id, similarity FROM (
+  SELECT *, row_number() OVER (PARTITION BY query_id
+                               ORDER BY round(similarity, 6) DESC, page_id) AS rank
+  FROM scores WHERE similarity IS NOT NULL)
+WHERE rank <= 10"""
+
+
+def _scores_sql(queries_sql: str) -> str:
+    return f"""
+WITH {_USABLE_PAGES_SQL},
+q AS ({queries_sql}),
+scores AS (SELECT q.page_id AS query_id, p.page_id, {_PAIR_SCORE_SQL} AS similarity
+           FROM q JOIN usable p ON len(q.vector) = len(p.vector))"""
+
+
+TOP_K_PER_QUERY_SQL = (_scores_sql("SELECT * FROM usable ORDER BY page_id LIMIT 100")
+                       + _TOP_K_SQL)
+
+SIMILAR_PAGES_ALL_SQL = _scores_sql("SELECT * FROM usable") + _TOP_K_SQL
+
+TOP_K_SIMILAR_SQL = (_scores_sql("SELECT * FROM usable ORDER BY page_id LIMIT 1") + """
+SELECT CAST(t.rank AS INTEGER) AS rank, t.page_id, p.uri, p.title, t.similarity
+FROM (""" + _TOP_K_SQL + """) t JOIN page_vectors p USING (page_id)""")
+
+SIMILAR_PAGES_BY_URI_SQL = (_scores_sql("""
+  SELECT * FROM usable
+  WHERE regexp_replace(uri, '^[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')
+      = regexp_replace((SELECT uri FROM usable ORDER BY page_id LIMIT 1), '^[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+|[\\t\\n\\x0b\\f\\r \\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]+$', '', 'g')""")
+    + """
+SELECT t.query_id, t.rank, t.page_id, p.uri, p.title, t.similarity
+FROM (""" + _TOP_K_SQL + """) t JOIN page_vectors p USING (page_id)""")
+
+SCORE_QUERY_BATCH_SQL = f"""
+WITH {_USABLE_PAGES_SQL},
+q AS (SELECT * FROM usable ORDER BY page_id LIMIT 100),
+p AS (SELECT page_id, vector,
+             sqrt(list_sum(list_transform(vector, lambda x: x * x))) AS nrm FROM page_vectors)
+SELECT q.page_id AS query_id, p.page_id,
+       CASE WHEN len(p.vector) = len(q.vector) AND p.nrm > 0 THEN {_PAIR_SCORE_SQL} END
+         AS similarity
+FROM q, p"""
+
+SIMILARITY_REPORT_SQL = (_scores_sql("""
+  SELECT * FROM (SELECT * FROM usable ORDER BY page_id LIMIT 1000)
+  ORDER BY page_id LIMIT 100""") + """
+SELECT t.query_id, t.rank, false AS is_query, t.page_id, p.uri, p.title, t.similarity,
+       CAST(NULL AS DOUBLE[]) AS vector
+FROM (""" + _TOP_K_SQL + """) t JOIN page_vectors p USING (page_id)
+UNION ALL
+SELECT page_id AS query_id, 11 AS rank, true AS is_query, page_id, uri, title,
+       CAST(NULL AS DOUBLE) AS similarity, vector
+FROM q""")
+
+APPEND_QUERY_ROW_SQL = (_scores_sql("SELECT * FROM usable ORDER BY page_id LIMIT 1") + """
+SELECT t.rank, false AS is_query, t.page_id, p.uri, p.title, t.similarity,
+       CAST(NULL AS DOUBLE[]) AS vector
+FROM (""" + _TOP_K_SQL + """) t JOIN page_vectors p USING (page_id)
+UNION ALL
+SELECT 11 AS rank, true AS is_query, page_id, uri, title, CAST(NULL AS DOUBLE), vector
+FROM q""")
+
+DUPLICATE_VECTOR_GROUPS_SQL = """
+SELECT min(page_id) AS first_page_id, count(*) AS pages,
+       count(DISTINCT title) AS titles, count(DISTINCT uri) AS uris
+FROM page_vectors WHERE vector IS NOT NULL
+GROUP BY vector HAVING count(*) >= 2"""
