@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsim.functions.vectors import cosine, is_usable, literal_vector
+from crawlsim.session import ship_package
 
 TOP_K = 10
 # Largest query batch (queries x dimensions, as doubles) shipped to every
@@ -171,8 +172,8 @@ def _cogroup_scorer(k, low_precision=False):
     def score(qpdf, cpdf):
         if qpdf.empty or cpdf.empty:
             return pd.DataFrame({"query_id": [], "page_id": [], "similarity": []})
-        qmat = np.stack(qpdf["vector"].to_numpy()).astype(np.float64)
-        cmat = np.stack(cpdf["vector"].to_numpy()).astype(np.float64)
+        qmat = np.stack(qpdf["qvec"].to_numpy()).astype(np.float64)
+        cmat = np.stack(cpdf["cvec"].to_numpy()).astype(np.float64)
         qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
         scores = _score(qmat, qnorm, cmat, low_precision)
         empty = (np.full((len(qmat), 0), -np.inf), np.zeros((len(qmat), 0), np.int64))
@@ -206,6 +207,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
     q = usable(queries.select("query_id", "vector"))
     c = usable(candidates.select("page_id", "vector"))
     spark = queries.sparkSession
+    ship_package(spark)
     # Size check before shipping: fetch at most one row past the limit.
     probe = q.select("query_id", "vector", F.size("vector").alias("d"))
     probe_rows = probe.limit(max(1, max_broadcast_cells // 64) + 1).collect()
@@ -238,10 +240,12 @@ def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
     side = max(1, math.isqrt(parallel))
     bq = max(min(side, nq), -(-nq // block_rows), 1)
     bcn = max(min(side, nc), -(-nc // block_rows), 1)
-    qs = (q.withColumn("d", F.size("vector"))
+    # Each side gets its own column names: when both sides come from one
+    # table, shared attributes would otherwise be pruned from one side.
+    qs = (q.select("query_id", F.col("vector").alias("qvec"), F.size("vector").alias("d"))
           .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(bq)))
           .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bcn - 1)).cast("array<bigint>"))))
-    cs = (c.withColumn("d", F.size("vector"))
+    cs = (c.select("page_id", F.col("vector").alias("cvec"), F.size("vector").alias("d"))
           .withColumn("cb", F.pmod(F.xxhash64("page_id"), F.lit(bcn)))
           .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<bigint>"))))
     keys = ["d", "qb", "cb"]
