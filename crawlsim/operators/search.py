@@ -27,14 +27,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsim.functions.vectors import cosine, is_usable, literal_vector
-from crawlsim.session import ship_package
+from crawlsim.session import ship_package, work_root
 
 TOP_K = 10
 # Largest query batch (queries x dimensions, as doubles) shipped to every
 # executor: 4M doubles = 32 MB.
 MAX_BROADCAST_CELLS = 4_000_000
 # Rows per side of one block-pair task in the blocked search.
-BLOCK_ROWS = 4096
+BLOCK_ROWS = 16384
+# Rows per side of one score matrix inside a task (4096 x 4096 doubles).
+SCORE_CHUNK = 4096
 
 PARTIAL_SCHEMA = "query_id bigint, page_id bigint, similarity double"
 RESULT_COLS = ["query_id", "rank", "page_id", "similarity"]
@@ -83,7 +85,7 @@ def _topk_merge(best_s, best_i, scores, ids, k):
     return out_s, out_i
 
 
-def _matrix(list_array: pa.Array):
+def dense_matrix(list_array: pa.Array):
     """Dense (n x d) float64 matrix from an Arrow list column of equal lengths."""
     n = len(list_array)
     values = list_array.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
@@ -153,7 +155,7 @@ def _broadcast_scorer(bc, k, low_precision=False):
                 qids, qmat, qnorm = queries[int(d)]
                 sel = np.nonzero(lens == d)[0]
                 sub = vecs if len(sel) == len(lens) else vecs.take(pa.array(sel))
-                cmat = _matrix(sub)
+                cmat = dense_matrix(sub)
                 scores = _score(qmat, qnorm, cmat, low_precision)
                 merged = _topk_merge(*best[int(d)], scores, ids[sel], k)
                 if low_precision:
@@ -166,23 +168,39 @@ def _broadcast_scorer(bc, k, low_precision=False):
     return score
 
 
-def _cogroup_scorer(k, low_precision=False):
-    import pandas as pd
-
-    def score(qpdf, cpdf):
-        if qpdf.empty or cpdf.empty:
-            return pd.DataFrame({"query_id": [], "page_id": [], "similarity": []})
-        qmat = np.stack(qpdf["qvec"].to_numpy()).astype(np.float64)
-        cmat = np.stack(cpdf["cvec"].to_numpy()).astype(np.float64)
-        qnorm = np.sqrt(np.einsum("ij,ij->i", qmat, qmat))
-        scores = _score(qmat, qnorm, cmat, low_precision)
-        empty = (np.full((len(qmat), 0), -np.inf), np.zeros((len(qmat), 0), np.int64))
-        ids = cpdf["page_id"].to_numpy(np.int64)
-        best_s, best_i = _topk_merge(*empty, scores, ids, k)
-        if low_precision:
-            _exact_rescore(qmat, qnorm, cmat, ids, best_s, best_i)
-        batch = _emit(qpdf["query_id"].to_numpy(np.int64), best_s, best_i)
-        return batch.to_pandas()
+def _empty_partial() -> pa.Table:
+    return pa.table({"query_id": pa.array([], pa.int64()),
+                     "page_id": pa.array([], pa.int64()),
+                     "similarity": pa.array([], pa.float64())})
+
+
+def _block_scorer(k, low_precision=False):
+    """Local top-k of one (query block, candidate block) pair.
+
+    The score matrix is built ``SCORE_CHUNK`` rows by ``SCORE_CHUNK`` rows,
+    so a task's memory stays bounded whatever the block sizes are.
+    """
+    def score(qtab: pa.Table, ctab: pa.Table) -> pa.Table:
+        if qtab.num_rows == 0 or ctab.num_rows == 0:
+            return _empty_partial()
+        qids = qtab.column("query_id").to_numpy()
+        qmat = dense_matrix(qtab.column("qvec").combine_chunks())
+        cids = ctab.column("page_id").to_numpy().astype(np.int64)
+        cmat = dense_matrix(ctab.column("cvec").combine_chunks())
+        parts = []
+        for qs in range(0, len(qids), SCORE_CHUNK):
+            qm = qmat[qs:qs + SCORE_CHUNK]
+            qn = np.sqrt(np.einsum("ij,ij->i", qm, qm))
+            best = (np.full((len(qm), 0), -np.inf), np.zeros((len(qm), 0), np.int64))
+            for cs in range(0, len(cids), SCORE_CHUNK):
+                cm, ids = cmat[cs:cs + SCORE_CHUNK], cids[cs:cs + SCORE_CHUNK]
+                best = _topk_merge(*best, _score(qm, qn, cm, low_precision), ids, k)
+                if low_precision:
+                    _exact_rescore(qm, qn, cm, ids, *best)
+            batch = _emit(qids[qs:qs + SCORE_CHUNK], *best)
+            if batch is not None and batch.num_rows:
+                parts.append(batch)
+        return pa.Table.from_batches(parts) if parts else _empty_partial()
     return score
 
 
@@ -230,27 +248,47 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
     return final_rank(blocked_partial_top_k(q, c, k, block_rows, low_precision), k)
 
 
+def block_pair_top_k(qs: DataFrame, cs: DataFrame, keys: list[str], k: int,
+                     low_precision: bool = False) -> DataFrame:
+    """Local top-k rows of every (query block, candidate block) pair.
+
+    ``qs``: ``(query_id, qvec, *keys, nq, nc)``; ``cs``: ``(page_id, cvec,
+    *keys, nq, nc)``, where ``nq`` and ``nc`` are the numbers of query and
+    candidate blocks of the row's key group. Each query row is hashed to one
+    query block and copied to every candidate block of its group, and the
+    other way round, so every (query, candidate) pair of a group meets in
+    exactly one task, and no task holds more than one block of each side.
+    """
+    # Fresh column identities on each side: when both sides derive from one
+    # table, a cogroup over shared attributes is ambiguous or loses columns.
+    qs = qs.select(*[F.col(c).alias(c) for c in qs.columns])
+    cs = cs.select(*[F.col(c).alias(c) for c in cs.columns])
+    zero = F.lit(0).cast("bigint")
+    qx = (qs.withColumn("qb", F.pmod(F.xxhash64("query_id"), F.col("nq")))
+          .withColumn("cb", F.explode(F.sequence(zero, F.col("nc") - 1))))
+    cx = (cs.withColumn("cb", F.pmod(F.xxhash64("page_id"), F.col("nc")))
+          .withColumn("qb", F.explode(F.sequence(zero, F.col("nq") - 1))))
+    gk = [*keys, "qb", "cb"]
+    return (qx.select("query_id", "qvec", *gk).groupBy(*gk)
+            .cogroup(cx.select("page_id", "cvec", *gk).groupBy(*gk))
+            .applyInArrow(_block_scorer(k, low_precision), PARTIAL_SCHEMA))
+
+
 def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
                           block_rows: int = BLOCK_ROWS,
                           low_precision: bool = False) -> DataFrame:
-    """Local top-k rows of every (query block, candidate block) pair."""
+    """Local top-k rows of every (query block, candidate block) pair, with
+    both sides split into blocks of about ``block_rows`` rows."""
     spark = q.sparkSession
     nq, nc = q.count(), c.count()
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
     side = max(1, math.isqrt(parallel))
     bq = max(min(side, nq), -(-nq // block_rows), 1)
     bcn = max(min(side, nc), -(-nc // block_rows), 1)
-    # Each side gets its own column names: when both sides come from one
-    # table, shared attributes would otherwise be pruned from one side.
-    qs = (q.select("query_id", F.col("vector").alias("qvec"), F.size("vector").alias("d"))
-          .withColumn("qb", F.pmod(F.xxhash64("query_id"), F.lit(bq)))
-          .withColumn("cb", F.explode(F.sequence(F.lit(0), F.lit(bcn - 1)).cast("array<bigint>"))))
-    cs = (c.select("page_id", F.col("vector").alias("cvec"), F.size("vector").alias("d"))
-          .withColumn("cb", F.pmod(F.xxhash64("page_id"), F.lit(bcn)))
-          .withColumn("qb", F.explode(F.sequence(F.lit(0), F.lit(bq - 1)).cast("array<bigint>"))))
-    keys = ["d", "qb", "cb"]
-    return (qs.groupBy(*keys).cogroup(cs.groupBy(*keys))
-            .applyInPandas(_cogroup_scorer(k, low_precision), PARTIAL_SCHEMA))
+    blocks = [F.lit(bq).cast("bigint").alias("nq"), F.lit(bcn).cast("bigint").alias("nc")]
+    qs = q.select("query_id", F.col("vector").alias("qvec"), F.size("vector").alias("d"), *blocks)
+    cs = c.select("page_id", F.col("vector").alias("cvec"), F.size("vector").alias("d"), *blocks)
+    return block_pair_top_k(qs, cs, ["d"], k, low_precision)
 
 
 def distinct_vector_groups(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -265,23 +303,46 @@ def distinct_vector_groups(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
     return groups.select("vid", "vector"), members
 
 
+def distinct_candidates(vectors: DataFrame, k: int = TOP_K):
+    """``(groups, members, candidates)`` for an all-pages search.
+
+    ``groups`` ``(vid, vector)`` and ``members`` ``(page_id, vid)`` are as in
+    :func:`distinct_vector_groups`; ``candidates`` ``(page_id, vid, vector)``
+    keeps the ``k`` smallest page ids of each group, the only members that can
+    rank (a group's members score alike and ties go to the smaller id).
+    Groups and members are checkpointed to the shared folder, so the page
+    table is scanned and grouped once however often they are used.
+    """
+    work_root(vectors.sparkSession)
+    groups, members = distinct_vector_groups(vectors)
+    groups = groups.checkpoint()
+    members = members.checkpoint()
+    w = Window.partitionBy("vid").orderBy("page_id")
+    keep = members.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
+    cands = keep.join(groups, "vid").select("page_id", "vid", "vector")
+    return groups, members, cands
+
+
+def to_members(members: DataFrame, top: DataFrame) -> DataFrame:
+    """Give every member page the result rows of its vector group."""
+    return (members.withColumnRenamed("page_id", "query_id")
+            .join(top.withColumnRenamed("query_id", "vid"), "vid")
+            .select(*RESULT_COLS))
+
+
 def top_k_all_pages(vectors: DataFrame, k: int = TOP_K,
                     queries: DataFrame | None = None,
                     block_rows: int = BLOCK_ROWS,
                     low_precision: bool = False) -> DataFrame:
     """Exact top-k for every usable page (or for the usable ``queries`` rows,
     ``(query_id, vector)``), searching distinct vectors only."""
-    groups, members = distinct_vector_groups(vectors)
-    w = Window.partitionBy("vid").orderBy("page_id")
-    keep = members.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
-    cands = keep.join(groups, "vid").select("page_id", "vector")
+    groups, members, cands = distinct_candidates(vectors, k)
+    cands = cands.select("page_id", "vector")
     if queries is None:
         qgroups = groups.select(F.col("vid").alias("query_id"), "vector")
         top = top_k_cosine(qgroups, cands, k, block_rows=block_rows,
                            low_precision=low_precision)
-        return (members.withColumnRenamed("page_id", "query_id")
-                .join(top.withColumnRenamed("query_id", "vid"), "vid")
-                .select(*RESULT_COLS))
+        return to_members(members, top)
     return top_k_cosine(queries, cands, k, block_rows=block_rows,
                         low_precision=low_precision)
 

@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from pyspark.sql import functions as F
 
 from crawlsim.operators import embedding as E
@@ -75,6 +77,60 @@ def test_approximate_recall(spark):
     assert hits / len(approx) >= 0.9
 
 
+def _clustered_pages(spark, n=1200, d=16, centres=24, seed=11):
+    rnd = random.Random(seed)
+    middles = [[rnd.gauss(0, 1) for _ in range(d)] for _ in range(centres)]
+    rows = [(i, [x + rnd.gauss(0, 0.15) for x in middles[i % centres]]) for i in range(n)]
+    rows += [(n, rows[0][1]), (n + 1, rows[0][1]),  # exact copies of page 0
+             (n + 2, [0.0] * d), (n + 3, None), (n + 4, [1.0, 2.0])]
+    return rows, spark.createDataFrame(rows, "page_id bigint, vector array<double>")
+
+
+def _brute_top_k(rows, k=10):
+    """Exact top-k by plain NumPy over every pair, with the same ranking rule."""
+    good = [(i, np.array(v)) for i, v in rows if v is not None and any(v)]
+    out = {}
+    for qi, qv in good:
+        scored = []
+        for pi, pv in good:
+            if len(pv) == len(qv):
+                s = float(qv @ pv) / (np.linalg.norm(qv) * np.linalg.norm(pv))
+                scored.append((-round(s, 6), pi, s))
+        out[qi] = [(pi, s) for _, pi, s in sorted(scored)[:k]]
+    return out
+
+
+def test_hashed_search_without_bits_is_exact(spark):
+    pages = _random_pages(spark)
+    exact = S.top_k_all_pages(pages, 10).collect()
+    hashed = approx_top_k_all_pages(pages.repartition(4), 10, bits=0, block_rows=37).collect()
+    key = lambda r: (r["query_id"], r["rank"], r["page_id"], round(r["similarity"], 9))
+    assert sorted(map(key, exact)) == sorted(map(key, hashed))
+
+
+def test_hashed_search_recall_against_brute_force(spark):
+    rows, pages = _clustered_pages(spark)
+    truth = _brute_top_k(rows)
+    got = approx_top_k_all_pages(pages.repartition(6), 10, bands=12, bits=6,
+                                 block_rows=64).collect()
+    by_query = {}
+    for r in got:
+        by_query.setdefault(r["query_id"], []).append(r)
+    assert set(by_query) == set(truth)
+    exact_score = {}
+    for q, best in truth.items():
+        ranked = sorted(by_query[q], key=lambda r: r["rank"])
+        assert [r["rank"] for r in ranked] == list(range(1, len(ranked) + 1))
+        qv = np.array(dict(rows)[q])
+        for r in ranked:
+            pv = np.array(dict(rows)[r["page_id"]])
+            exact_score[q, r["page_id"]] = float(qv @ pv) / (np.linalg.norm(qv) * np.linalg.norm(pv))
+            assert abs(r["similarity"] - exact_score[q, r["page_id"]]) < 1e-9
+    found = sum(len({p for p, _ in best} & {r["page_id"] for r in by_query[q]})
+                for q, best in truth.items())
+    assert found / sum(len(best) for best in truth.values()) >= 0.9
+
+
 def test_cosine_laws(spark):
     pages = _random_pages(spark, n=40)
     ref = S.first_usable(pages)
