@@ -23,11 +23,12 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crawlsim.functions.vectors import cosine, is_usable, literal_vector
-from crawlsim.session import ship_package, work_root
+from crawlsim.session import ship_package
 
 TOP_K = 10
 # Largest query batch (queries x dimensions, as doubles) shipped to every
@@ -310,13 +311,15 @@ def distinct_candidates(vectors: DataFrame, k: int = TOP_K):
     :func:`distinct_vector_groups`; ``candidates`` ``(page_id, vid, vector)``
     keeps the ``k`` smallest page ids of each group, the only members that can
     rank (a group's members score alike and ties go to the smaller id).
-    Groups and members are checkpointed to the shared folder, so the page
-    table is scanned and grouped once however often they are used.
+    Groups and members are persisted (memory, spilling to disk) by the first
+    job that computes them, so the page table is scanned and grouped once
+    however often they are used; a lost block is recomputed from the scan.
     """
-    work_root(vectors.sparkSession)
-    groups, members = distinct_vector_groups(vectors)
-    groups = groups.checkpoint()
-    members = members.checkpoint()
+    u = usable(vectors.select("page_id", "vector"))
+    groups = (u.groupBy("vector").agg(F.min("page_id").alias("vid"))
+              .select("vid", "vector").persist(StorageLevel.MEMORY_AND_DISK))
+    members = u.join(groups, "vector").select("page_id", "vid") \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     w = Window.partitionBy("vid").orderBy("page_id")
     keep = members.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
     cands = keep.join(groups, "vid").select("page_id", "vid", "vector")
