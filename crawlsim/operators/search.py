@@ -227,22 +227,24 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
     c = usable(candidates.select("page_id", "vector"))
     spark = queries.sparkSession
     ship_package(spark)
-    # Size check before shipping: fetch at most one row past the limit.
+    # Size check before shipping: count rows and cells on the executors, and
+    # collect the queries only when they are known to fit.
     probe = q.select("query_id", "vector", F.size("vector").alias("d"))
-    probe_rows = probe.limit(max(1, max_broadcast_cells // 64) + 1).collect()
-    cells = sum(r["d"] for r in probe_rows)
-    if cells <= max_broadcast_cells and len(probe_rows) <= max_broadcast_cells // 64:
-        if not probe_rows:
+    size = probe.agg(F.count(F.lit(1)).alias("rows"),
+                     F.coalesce(F.sum("d"), F.lit(0)).alias("cells")).first()
+    if size["cells"] <= max_broadcast_cells and size["rows"] <= max_broadcast_cells // 64:
+        if not size["rows"]:
             return spark.createDataFrame([], "query_id bigint, rank int, "
                                              "page_id bigint, similarity double")
-        by_dim: dict[int, list] = {}
-        for r in probe_rows:
-            by_dim.setdefault(int(r["d"]), []).append(r)
+        table = probe.toArrow()
+        ids = table.column("query_id").to_numpy().astype(np.int64)
+        dims = table.column("d").to_numpy()
+        vecs = table.column("vector").combine_chunks()
         payload = {}
-        for d, rows in by_dim.items():
-            qmat = np.array([r["vector"] for r in rows], dtype=np.float64).reshape(len(rows), d)
-            payload[d] = (np.array([r["query_id"] for r in rows], dtype=np.int64), qmat,
-                          np.sqrt(np.einsum("ij,ij->i", qmat, qmat)))
+        for d in np.unique(dims):
+            sel = np.nonzero(dims == d)[0]
+            qmat = dense_matrix(vecs.take(pa.array(sel)))
+            payload[int(d)] = (ids[sel], qmat, np.sqrt(np.einsum("ij,ij->i", qmat, qmat)))
         bc = spark.sparkContext.broadcast(payload)
         partial = c.mapInArrow(_broadcast_scorer(bc, k, low_precision), PARTIAL_SCHEMA)
         return final_rank(partial, k)
