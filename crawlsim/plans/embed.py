@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -58,8 +59,14 @@ def with_page_ids(pages: DataFrame, numbers: DataFrame) -> DataFrame:
 def embed_pages(records: DataFrame, word_vectors: DataFrame,
                 fallback: str | None = FALLBACK_WORD,
                 numbers: DataFrame | None = None) -> DataFrame:
-    """``(path, record_no, page_id, uri, title, vector)`` per request record."""
-    pages = vectors_for_titles(page_titles(records), word_vectors, fallback)
+    """``(path, record_no, page_id, uri, title, vector)`` per request record.
+
+    The page titles feed three parts of the plan (the pages, their distinct
+    titles and those titles' words); they are persisted so the payloads are
+    read, de-duplicated and grouped into pages once rather than three times.
+    """
+    titles = page_titles(records).persist(StorageLevel.MEMORY_AND_DISK)
+    pages = vectors_for_titles(titles, word_vectors, fallback)
     if numbers is None:
         numbers = archive_numbers(pages)
     return with_page_ids(pages, numbers).select(*PAGE_COLUMNS)
