@@ -63,8 +63,16 @@ def validate_records(records: DataFrame) -> DataFrame:
                     "reason"))
 
 
-def split_valid(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid records, quarantined records with their reason)."""
-    checked = distinct_records(records).withColumn("reason", validation_reason())
-    return (checked.filter(F.col("reason").isNull()).drop("reason"),
-            checked.filter(F.col("reason").isNotNull()))
+def checked_records(records: DataFrame) -> DataFrame:
+    """Every distinct record with ``reason`` (null when valid) and
+    ``verdict`` (``clean`` or ``quarantine``)."""
+    return (distinct_records(records).withColumn("reason", validation_reason())
+            .withColumn("verdict", F.when(F.col("reason").isNull(), F.lit("clean"))
+                        .otherwise(F.lit("quarantine"))))
+
+
+def write_checked(records: DataFrame, path: str) -> None:
+    """Write the clean and quarantine tables in one pass over the records,
+    as the partitions ``verdict=clean`` and ``verdict=quarantine`` of
+    ``path``; payloads are read and digested once."""
+    checked_records(records).write.partitionBy("verdict").parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsim.operators import records as R
-from crawlsim.operators.validation import split_valid, validate_records
+from crawlsim.operators.validation import validate_records, write_checked
 from crawlsim.plans.upsert import merge_by_record_id
 from crawlsim.session import fresh_dir
 from crawlsim.sources import tables as T
@@ -61,17 +61,10 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every record, write the clean and quarantine tables, and
     return the per-record verdicts."""
-    records = T.warc_records(spark, data_dir)
     out = fresh_dir(spark, "validated")
-    clean, quarantine = split_valid(records)
-    clean.write.parquet(out + "/clean")
-    quarantine.write.parquet(out + "/quarantine")
-    good = spark.read.parquet(out + "/clean").select(
-        "path", "record_no", F.lit(True).alias("valid"),
-        F.lit(None).cast("string").alias("reason"))
-    bad = spark.read.parquet(out + "/quarantine").select(
-        "path", "record_no", F.lit(False).alias("valid"), "reason")
-    return good.unionByName(bad)
+    write_checked(T.warc_records(spark, data_dir), out)
+    return spark.read.parquet(out).select(
+        "path", "record_no", (F.col("verdict") == "clean").alias("valid"), "reason")
 
 
 def validate_warc_records_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
