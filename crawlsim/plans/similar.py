@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,8 +24,13 @@ class StopRequested(RuntimeError):
 
 def similar_pages(vectors: DataFrame, n: int = 100, start: int = 0,
                   k: int = TOP_K) -> DataFrame:
-    """Report rows for ``n`` query pages (see :func:`query_batch`)."""
-    queries = query_batch(vectors, n, start)
+    """Report rows for ``n`` query pages (see :func:`query_batch`).
+
+    The batch (``n`` rows) is persisted: it is sized, shipped to the
+    executors and reported, and each use would otherwise sort and scan the
+    page table again.
+    """
+    queries = query_batch(vectors, n, start).persist(StorageLevel.MEMORY_AND_DISK)
     return similarity_report(vectors, queries, k).select(*REPORT_COLUMNS)
 
 
@@ -47,7 +53,7 @@ def resume_similar_pages(vectors: DataFrame, out: str, n: int = 100,
     done = set()
     if fs.exists(spark, ledger):
         done = {r["query_id"] for r in spark.read.parquet(ledger).collect()}
-    queries = query_batch(vectors, n, start)
+    queries = query_batch(vectors, n, start).persist(StorageLevel.MEMORY_AND_DISK)
     todo = [r["query_id"] for r in queries.select("query_id").orderBy("query_id").collect()
             if r["query_id"] not in done]
     for b, s in enumerate(range(0, len(todo), queries_per_batch)):
