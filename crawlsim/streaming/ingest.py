@@ -2,19 +2,27 @@
 
 Records arrive as files in a folder; the same record may arrive more than
 once, always identical. Progress lives in a checkpoint folder, so a stopped
-query restarts where it left off. Repeats are dropped by keyed streaming
-de-duplication (state keyed by ``(path, record_no)``) and the file sink
-commits each micro-batch exactly once.
+query restarts where it left off.
+
+Collection loads keep no streaming state: the collection itself says which
+records are held. Each micro-batch appends only records whose
+``(path, record_no)`` the collection lacks, and the collection is
+partitioned by archive, so a batch reads only the keys of the archives it
+touches. A batch that is replayed after a failure finds its rows already
+written and adds nothing. The running counts use keyed streaming
+de-duplication instead (state keyed by ``(path, record_no)``).
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsim.functions import headers as H
 from crawlsim.operators.records import KEY, WARC_PAYLOAD_CAP, WET_TEXT_CAP
 from crawlsim.plans.ingest import wet_load_rows, warc_load_rows
+from crawlsim.sources import fs
 from crawlsim.sources.tables import WARC_RECORDS_SCHEMA, WET_RECORDS_SCHEMA
 
 WARC_STREAM_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "headers", "content"]
@@ -43,6 +51,35 @@ def _run(query_builder, checkpoint: str, once: bool = True):
     return handle
 
 
+def load_rows(records: DataFrame, kind: str = "warc") -> DataFrame:
+    """Loadable rows of a batch of records, one per ``(path, record_no)``."""
+    if kind == "warc":
+        return warc_load_rows(records, WARC_PAYLOAD_CAP).select(*WARC_STREAM_COLUMNS)
+    return wet_load_rows(records, WET_TEXT_CAP).select(*WET_STREAM_COLUMNS)
+
+
+def append_new_records(batch: DataFrame, sink: str, kind: str = "warc") -> None:
+    """Append the loadable records of ``batch`` that ``sink`` does not hold.
+
+    ``sink`` is partitioned by ``path``; only the partitions of the archives
+    in the batch are read, and only their keys. Running this twice on the
+    same batch leaves the collection as after one run.
+    """
+    spark = batch.sparkSession
+    loaded = load_rows(batch, kind).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        paths = [r["path"] for r in loaded.select("path").distinct().collect()]
+        if not paths:
+            return
+        rows = loaded
+        if fs.exists(spark, sink):
+            held = spark.read.parquet(sink).filter(F.col("path").isin(paths)).select(*KEY)
+            rows = loaded.join(held, KEY, "left_anti")
+        rows.write.mode("append").partitionBy("path").parquet(sink)
+    finally:
+        loaded.unpersist()
+
+
 def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, kind: str = "warc",
                   once: bool = True):
     """Append loadable records of ``stream`` to the collection at ``sink``.
@@ -50,12 +87,10 @@ def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, kind: str = "wa
     With ``once`` the query processes what has arrived and stops
     (``availableNow``); otherwise it keeps running and the handle is returned.
     """
-    unique = stream.dropDuplicates(KEY)
-    if kind == "warc":
-        rows = warc_load_rows(unique, WARC_PAYLOAD_CAP).select(*WARC_STREAM_COLUMNS)
-    else:
-        rows = wet_load_rows(unique, WET_TEXT_CAP).select(*WET_STREAM_COLUMNS)
-    return _run(rows.writeStream.format("parquet").option("path", sink), checkpoint, once)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        append_new_records(batch, sink, kind)
+
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
 def stream_counts(stream: DataFrame, sink: str, checkpoint: str, once: bool = True):

@@ -112,17 +112,30 @@ def test_stream_ingest_survives_restart(spark, sf01, tmp_folder):
     for f in files[2:]:
         os.link(f, f"{src}/{os.path.basename(f)}")
     SI.stream_ingest(SI.record_stream(spark, src, WARC_RECORDS_SCHEMA, max_files=1), sink, ck)
-    got = spark.read.parquet(sink)
+    got = spark.read.parquet(sink).select(*SI.WARC_STREAM_COLUMNS)
     exp = IN.warc_load_rows(T.warc_records(spark, sf01)).select(*SI.WARC_STREAM_COLUMNS)
     assert got.count() == got.select("path", "record_no").distinct().count()
     assert rows_of(got) == rows_of(exp)
 
 
+def test_replayed_batch_adds_nothing(spark, sf01, tmp_folder):
+    records = T.warc_records(spark, sf01)
+    first = records.filter(F.col("record_no") % 2 == 0)
+    sink = tmp_folder + "/warc_data"
+    SI.append_new_records(first, sink)
+    SI.append_new_records(first, sink)  # the same batch again, as after a failure
+    SI.append_new_records(records, sink)  # overlaps the first batch
+    got = spark.read.parquet(sink).select(*SI.WARC_STREAM_COLUMNS)
+    exp = IN.warc_load_rows(records).select(*SI.WARC_STREAM_COLUMNS)
+    assert got.count() == got.select("path", "record_no").distinct().count()
+    assert rows_of(got) == rows_of(exp)
+
+
 def test_stream_wet_and_counts(spark, sf01, tmp_folder):
     _split_shuffled(f"{sf01}/wet_records.parquet", tmp_folder + "/wet", 3)
     SI.stream_ingest(SI.record_stream(spark, tmp_folder + "/wet", WET_RECORDS_SCHEMA),
                      tmp_folder + "/wet_data", tmp_folder + "/ck1", "wet")
-    got = spark.read.parquet(tmp_folder + "/wet_data")
+    got = spark.read.parquet(tmp_folder + "/wet_data").select(*SI.WET_STREAM_COLUMNS)
     exp = IN.wet_load_rows(T.wet_records(spark, sf01)).select(*SI.WET_STREAM_COLUMNS)
     assert rows_of(got) == rows_of(exp)
     _split_shuffled(f"{sf01}/warc_records.parquet", tmp_folder + "/warc", 3)
