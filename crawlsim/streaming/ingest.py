@@ -9,8 +9,8 @@ records are held. Each micro-batch appends only records whose
 ``(path, record_no)`` the collection lacks, and the collection is
 partitioned by archive, so a batch reads only the keys of the archives it
 touches. A batch that is replayed after a failure finds its rows already
-written and adds nothing. The running counts use keyed streaming
-de-duplication instead (state keyed by ``(path, record_no)``).
+written and adds nothing. The running counts work the same way over a table
+of the keys seen.
 """
 
 from __future__ import annotations
@@ -93,25 +93,46 @@ def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, kind: str = "wa
     return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)
 
 
-def stream_counts(stream: DataFrame, sink: str, checkpoint: str, once: bool = True):
-    """Keep per-archive counts of distinct records read and kept at ``sink``.
+COUNT_COLUMNS = ["path", "records_seen", "records_loaded"]
 
-    Each micro-batch replaces the sink with the current totals, so the table
-    always holds one consistent snapshot; a repeated record never raises a
-    count because counting happens after keyed de-duplication.
-    """
-    unique = stream.select(*KEY, H.has_header("headers", H.TARGET_URI).alias("kept")) \
-        .dropDuplicates(KEY)
-    counts = unique.groupBy("path").agg(
-        F.count(F.lit(1)).alias("records_seen"),
-        F.count(F.when(F.col("kept"), 1)).alias("records_loaded"))
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+def count_new_records(batch: DataFrame, sink: str) -> None:
+    """Fold a batch of records into the per-archive counts at ``sink``.
+
+    Distinct keys seen so far, with whether the record is loaded, live in the
+    archive-partitioned table ``<sink>_seen``; the batch adds only keys it
+    lacks. The counts of the archives in the batch are then recounted from
+    their partitions of that table and replace those archives' partitions of
+    ``sink``. Running this twice on the same batch changes nothing.
+    """
+    spark = batch.sparkSession
+    seen = sink.rstrip("/") + "_seen"
+    keys = (batch.select(*KEY, H.has_header("headers", H.TARGET_URI).alias("kept"))
+            .dropDuplicates(KEY).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        paths = [r["path"] for r in keys.select("path").distinct().collect()]
+        if not paths:
+            return
+        new = keys
+        if fs.exists(spark, seen):
+            held = spark.read.parquet(seen).filter(F.col("path").isin(paths)).select(*KEY)
+            new = keys.join(held, KEY, "left_anti")
+        new.write.mode("append").partitionBy("path").parquet(seen)
+        touched = spark.read.parquet(seen).filter(F.col("path").isin(paths))
+        (touched.groupBy("path")
+         .agg(F.count(F.lit(1)).alias("records_seen"),
+              F.count(F.when(F.col("kept"), 1)).alias("records_loaded"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("path").parquet(sink))
+    finally:
+        keys.unpersist()
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(publish),
-                checkpoint, once)
 
+def stream_counts(stream: DataFrame, sink: str, checkpoint: str, once: bool = True):
+    """Keep per-archive counts of distinct records read and kept at ``sink``
+    (see :func:`count_new_records`); no streaming state is kept, and a
+    repeated record never raises a count."""
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        count_new_records(batch, sink)
 
-WARC_SCHEMA = WARC_RECORDS_SCHEMA
-WET_SCHEMA = WET_RECORDS_SCHEMA
+    return _run(stream.writeStream.foreachBatch(publish), checkpoint, once)

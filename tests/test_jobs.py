@@ -131,6 +131,18 @@ def test_replayed_batch_adds_nothing(spark, sf01, tmp_folder):
     assert rows_of(got) == rows_of(exp)
 
 
+def test_replayed_batch_counts_once(spark, sf01, tmp_folder):
+    from crawlsim.operators.records import ingest_counts
+    records = T.warc_records(spark, sf01)
+    first = records.filter(F.col("record_no") % 3 == 0)
+    sink = tmp_folder + "/counts"
+    SI.count_new_records(first, sink)
+    SI.count_new_records(first, sink)  # the same batch again, as after a failure
+    SI.count_new_records(records, sink)  # overlaps the first batch
+    got = spark.read.parquet(sink).select(*SI.COUNT_COLUMNS)
+    assert rows_of(got) == rows_of(ingest_counts(records))
+
+
 def test_stream_wet_and_counts(spark, sf01, tmp_folder):
     _split_shuffled(f"{sf01}/wet_records.parquet", tmp_folder + "/wet", 3)
     SI.stream_ingest(SI.record_stream(spark, tmp_folder + "/wet", WET_RECORDS_SCHEMA),
@@ -142,7 +154,7 @@ def test_stream_wet_and_counts(spark, sf01, tmp_folder):
     stream = SI.record_stream(spark, tmp_folder + "/warc", WARC_RECORDS_SCHEMA, max_files=1)
     SI.stream_counts(stream, tmp_folder + "/counts", tmp_folder + "/ck2")
     from crawlsim.operators.records import ingest_counts
-    assert rows_of(spark.read.parquet(tmp_folder + "/counts")) == \
+    assert rows_of(spark.read.parquet(tmp_folder + "/counts").select(*SI.COUNT_COLUMNS)) == \
         rows_of(ingest_counts(T.warc_records(spark, sf01)))
 
 
