@@ -69,6 +69,14 @@ def test_broadcast_and_blocked_paths_agree(spark):
     assert all(r["rank"] > 1 or round(r["similarity"], 6) == 1.0 for r in a)
 
 
+def test_unusable_queries_find_nothing(spark):
+    pages = _random_pages(spark, n=40)
+    queries = spark.createDataFrame([(1, None), (2, [0.0] * 8)],
+                                    "query_id bigint, vector array<double>")
+    assert S.top_k_cosine(queries, pages, 10).count() == 0
+    assert S.top_k_cosine(queries, pages, 10, max_broadcast_cells=0).count() == 0
+
+
 def test_approximate_recall(spark):
     pages = _random_pages(spark)
     exact = {(r["query_id"], r["page_id"]) for r in S.top_k_all_pages(pages, 10).collect()}
