@@ -19,15 +19,26 @@ from pyspark.sql import functions as F
 
 from crawlsim.session import ship_package
 
-HIDDEN = 8
+HIDDEN = 6
 SEGMENT = 64
 #: Segments that a worker reads at once.
-BATCH = 4096
+BATCH = 2048
 #: Labelled rows per language, and characters taken from a random place of each.
 SAMPLE_ROWS, SAMPLE_CHARS = 400, 500
 UNDETERMINED = "und"
 
 
+def bend(x: np.ndarray) -> np.ndarray:
+    """Softsign, x / (1 + |x|): the squashing function of the network, several
+    times cheaper than tanh. Gates use (1 + bend(x)) / 2."""
+    return x / (1 + np.abs(x))
+
+
+def slope(y: np.ndarray) -> np.ndarray:
+    """The derivative of ``bend`` where its value is ``y``."""
+    return (1 - np.abs(y)) ** 2
+
+
 @dataclass
 class Direction:
     """One gated recurrent layer; gates lie side by side: update, reset, new."""
@@ -51,33 +62,45 @@ class Direction:
         h, states, kept = np.zeros((data.shape[1], HIDDEN), np.float32), [], []
         for row in data:
             x, u = self.given[row], h @ self.own
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN]))
+            gates = 0.5 + 0.5 * bend(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
             z, r = gates[:, :HIDDEN], gates[:, HIDDEN:]
-            new = np.tanh(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
+            new = bend(x[:, 2 * HIDDEN:] + r * u[:, 2 * HIDDEN:])
             kept.append((h, z, r, new, u[:, 2 * HIDDEN:]))
             h = new + z * (h - new)
             states.append(h)
         return np.stack(states), kept
 
     def logits(self, data: np.ndarray) -> np.ndarray:
-        """Scores at every position, keeping only the current state."""
+        """Scores at every position (time x languages x rows), keeping only the
+        current state. Rows are the last axis here, so every step runs over
+        contiguous memory."""
         steps, rows = data.shape
-        scores = np.empty((steps, rows, self.out.shape[1]), np.float32)
-        h = np.zeros((rows, HIDDEN), np.float32)
-        halved = self.given * np.where(np.arange(3 * HIDDEN) < 2 * HIDDEN, 0.5, 1).astype(np.float32)
-        own = self.own * np.where(np.arange(3 * HIDDEN) < 2 * HIDDEN, 0.5, 1).astype(np.float32)
+        given, own = np.ascontiguousarray(self.given.T), np.ascontiguousarray(self.own.T)
+        out = np.ascontiguousarray(self.out.T)
+        scores = np.empty((steps, out.shape[0], rows), np.float32)
+        h = np.zeros((HIDDEN, rows), np.float32)
+        x, u, size = (np.empty((3 * HIDDEN, rows), np.float32) for _ in range(3))
+        gates, new = u[:2 * HIDDEN], u[2 * HIDDEN:]
+
+        def squash(values: np.ndarray, room: np.ndarray) -> None:  # bend, in place
+            np.abs(values, out=room)
+            room += 1
+            values /= room
+
         for t in range(steps):
-            x, u = halved.take(data[t], 0), h @ own
-            gates = np.tanh(x[:, :2 * HIDDEN] + u[:, :2 * HIDDEN])
+            np.take(given, data[t], axis=1, out=x, mode="clip")
+            np.matmul(own, h, out=u)
+            gates += x[:2 * HIDDEN]
+            squash(gates, size[:2 * HIDDEN])
+            gates += 1
             gates *= 0.5
-            gates += 0.5
-            new = u[:, 2 * HIDDEN:] * gates[:, HIDDEN:]
-            new += x[:, 2 * HIDDEN:]
-            np.tanh(new, out=new)
+            new *= gates[HIDDEN:]
+            new += x[2 * HIDDEN:]
+            squash(new, size[2 * HIDDEN:])
             h -= new
-            h *= gates[:, :HIDDEN]
+            h *= gates[:HIDDEN]
             h += new
-            np.matmul(h, self.out, out=scores[t])
+            np.matmul(out, h, out=scores[t])
         return scores
 
     def gradients(self, data: np.ndarray, states: np.ndarray, kept: list, d_logits: np.ndarray) -> list[np.ndarray]:
@@ -88,8 +111,9 @@ class Direction:
         for t in range(len(data) - 1, -1, -1):
             h, z, r, new, u_new = kept[t]
             d_h = d_h + d_logits[t] @ self.out.T
-            d_new = d_h * (1 - z) * (1 - new * new)
-            d_u = np.concatenate([d_h * (h - new) * z * (1 - z), d_new * u_new * r * (1 - r), d_new], 1)
+            d_new = d_h * (1 - z) * slope(new)
+            d_u = np.concatenate([d_h * (h - new) * 0.5 * slope(2 * z - 1),
+                                  d_new * u_new * 0.5 * slope(2 * r - 1), d_new], 1)
             np.add.at(d_given, data[t], d_u)
             d_u[:, 2 * HIDDEN:] *= r
             d_own += h.T @ d_u
@@ -117,11 +141,11 @@ class LanguageModel:
             data = np.ascontiguousarray(flat[at:at + BATCH].T)
             scores = self.forward.logits(data)
             scores += self.backward.logits(data[::-1])[::-1]
-            scores += self.bias
+            scores += self.bias[:, None]
             np.exp(scores, out=scores)
-            scores /= scores.sum(2, keepdims=True)
-            scores *= (np.arange(SEGMENT)[:, None] < length[at:at + BATCH])[:, :, None]
-            np.add.at(total, owner[at:at + BATCH], scores.sum(0))
+            scores /= scores.sum(1, keepdims=True)
+            scores *= (np.arange(SEGMENT)[:, None] < length[at:at + BATCH])[:, None, :]
+            np.add.at(total, owner[at:at + BATCH], scores.sum(0).T)
         return total / np.maximum(sizes, 1)[:, None]
 
 

@@ -100,4 +100,4 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     chosen = rated.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(graded_quality.MAX_RATED)
     model = graded_quality.fit(docs.join(F.broadcast(chosen), "doc_id"))
     return graded_quality.score_grades(docs, model).select(
-        "doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= 0.5).alias("kept"))
+        "doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= graded_quality.MIN_TOP_CHANCE).alias("kept"))
