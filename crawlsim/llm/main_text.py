@@ -131,6 +131,18 @@ def repeated_pages(words: np.ndarray, page: np.ndarray, width: int = RUN_WORDS)
     return best
 
 
+def long_runs(covered: np.ndarray) -> np.ndarray:
+    """Without covered stretches too short to be a repeated run by themselves:
+    a run that spills over from the block before says nothing about this one."""
+    if covered.all():
+        return covered
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], covered, [False]])))
+    covered = covered.copy()
+    for start, stop in edges.reshape(-1, 2):
+        covered[start:stop] = stop - start >= RUN_WORDS
+    return covered
+
+
 def main_texts(pages: list[str | None]) -> list[str]:
     """Main texts of pages of one host."""
     blocks = [blocks_of(html) for html in pages]
@@ -151,7 +163,7 @@ def main_texts(pages: list[str | None]) -> list[str]:
             tokens = text.split(" ")
             pages_with = seen[at:at + len(tokens)]
             at += len(tokens)
-            drop = pages_with >= common if article else pages_with >= 2
+            drop = long_runs(pages_with >= (common if article else 2))
             kept.append(" ".join(t for t, d in zip(tokens, drop) if not d) if drop.any() else text)
         texts.append(" ".join(t for t in kept if t))
     return texts
