@@ -27,9 +27,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove white space (Unicode White_Space and U+001C..U+001F) at both ends."""
+    """Remove white space (Unicode White_Space and U+001C..U+001F) at both ends.
+
+    The tail is tried only where a run of white space begins and never given
+    back in part, so long inner runs take linear time."""
     return F.regexp_replace(
-        _col(c), rf"^[{WHITE_SPACE_CLASS}]+|[{WHITE_SPACE_CLASS}]+\z", "")
+        _col(c), rf"^[{WHITE_SPACE_CLASS}]+|(?<![{WHITE_SPACE_CLASS}])[{WHITE_SPACE_CLASS}]++\z", "")
 
 
 def ascii_clean(c) -> Column:

@@ -374,11 +374,14 @@ def query_batch(vectors: DataFrame, n: int = 100, start: int = 0) -> DataFrame:
             .select(F.col("page_id").alias("query_id"), "vector", "uri", "title"))
 
 
-def similarity_report(vectors: DataFrame, queries: DataFrame, k: int = TOP_K) -> DataFrame:
+def similarity_report(vectors: DataFrame, queries: DataFrame, k: int = TOP_K,
+                      top: DataFrame | None = None) -> DataFrame:
     """Neighbours of each query (ranks 1..k) followed by the query row
-    (rank k+1, ``is_query`` true, its vector, null similarity)."""
-    top = top_k_cosine(queries.select("query_id", "vector"),
-                       vectors.select("page_id", "vector"), k)
+    (rank k+1, ``is_query`` true, its vector, null similarity). ``top`` holds
+    the neighbours if they have been searched for already."""
+    if top is None:
+        top = top_k_cosine(queries.select("query_id", "vector"),
+                           vectors.select("page_id", "vector"), k)
     info = vectors.select("page_id", "uri", "title")
     neighbours = top.join(info, "page_id").select(
         "query_id", F.col("rank").cast("int").alias("rank"),

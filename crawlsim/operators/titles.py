@@ -29,7 +29,7 @@ URI_TAG = "WARC-Target-URI:"
 
 
 def rstrip_ws(c: Column) -> Column:
-    return F.regexp_replace(c, rf"[{WHITE_SPACE_CLASS}]+\z", "")
+    return F.regexp_replace(c, rf"(?<![{WHITE_SPACE_CLASS}])[{WHITE_SPACE_CLASS}]++\z", "")
 
 
 # ---------------------------------------------------------------- line titles
@@ -63,8 +63,12 @@ def line_title_sentences(records: DataFrame) -> DataFrame:
     Each title line gives its ASCII-cleaned span split at single spaces;
     empty tokens stay.
     """
-    titles = extract_line_titles(payload_lines(records))
-    return titles.select("path", split_spaces("title").alias("tokens"))
+    # Copies go after the titles are cut out, so no payload is shuffled.
+    lines = F.filter(F.split(decode_utf8("payload"), "\n", -1),
+                     lambda v: v.contains("<title>") & v.contains("</title>"))
+    found = (records.select(*KEY, lines.alias("lines")).filter(F.size("lines") > 0)
+             .dropDuplicates(KEY).select("path", F.explode("lines").alias("value")))
+    return extract_line_titles(found).select("path", split_spaces("title").alias("tokens"))
 
 
 def line_word_counts(records: DataFrame, min_count: int = 5) -> DataFrame:
@@ -115,10 +119,10 @@ def record_header_text(headers="headers", payload="payload") -> Column:
 def strict_titles_from_records(records: DataFrame) -> DataFrame:
     """``(path, record_no, uri, title)`` for records with both a target URI
     line and a one-line title."""
-    recs = distinct_records(records, record_header_text().alias("value"))
     ok, uri, title = _strict_fields(F.col("value"))
-    return (recs.filter(ok)
-            .select(*KEY, uri.alias("uri"), title.alias("title")))
+    found = (records.select(*KEY, record_header_text().alias("value")).filter(ok)
+             .select(*KEY, uri.alias("uri"), title.alias("title")))
+    return found.dropDuplicates(KEY)  # after extraction, so only titles are shuffled
 
 
 # ---------------------------------------------------------------- head titles

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 VECTOR_SIZE = 100
 MIN_COUNT = 5
 SEED = 42
-# Sentences per training partition before training is spread over more tasks.
-SENTENCES_PER_PARTITION = 1_000_000
+# Training tasks. Each trains on its share of the sentences and the results are
+# averaged, so the vectors depend on this number; raise it with the cluster, not
+# with the data.
+TRAINING_PARTITIONS = 8
 
 
 def train_word_vectors(sentences: DataFrame, tokens_col: str = "tokens",
                        vector_size: int = VECTOR_SIZE, min_count: int = MIN_COUNT,
-                       seed: int = SEED, num_partitions: int | None = None,
+                       seed: int = SEED, num_partitions: int = TRAINING_PARTITIONS,
                        max_iter: int = 1, window_size: int = 5) -> DataFrame:
     """Train word vectors; returns ``(word, vector array<double>)``.
 
@@ -34,9 +36,6 @@ def train_word_vectors(sentences: DataFrame, tokens_col: str = "tokens",
               .filter(F.col("tokens").isNotNull())
               .persist(StorageLevel.MEMORY_AND_DISK))
     try:
-        if num_partitions is None:
-            n = corpus.count()
-            num_partitions = max(1, -(-n // SENTENCES_PER_PARTITION))
         w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed,
                        numPartitions=num_partitions, maxIter=max_iter,
                        windowSize=window_size, inputCol="tokens",

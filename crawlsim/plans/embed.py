@@ -74,9 +74,9 @@ def embed_pages(records: DataFrame, word_vectors: DataFrame,
 
 def embed_with_saved_model(records: DataFrame, word_vectors: DataFrame, out: str,
                            fallback: str | None = FALLBACK_WORD) -> DataFrame:
-    """Embed every page with a saved model's words and write the page table."""
-    n = vocabulary_size(word_vectors).first()["n"]
-    log.info("vocabulary size: %d", n)
+    """Embed every page with a saved model's words and write the page table.
+    The size of the model's vocabulary is saved next to it (``<out>_vocabulary``)."""
+    vocabulary_size(word_vectors).write.mode("overwrite").parquet(out.rstrip("/") + "_vocabulary")
     write_page_vectors(embed_pages(records, word_vectors, fallback), out)
     return records.sparkSession.read.parquet(out).select(*PAGE_COLUMNS)
 
@@ -87,25 +87,32 @@ def embed_new_archives(records: DataFrame, word_vectors: DataFrame, table: str,
     run embedded, append their pages to ``table`` and record them in the
     ledger ``<table>_archives``. Returns the number of archives embedded.
 
-    New archives are numbered after the largest number in the ledger, so
-    page ids already assigned never change. Archive partitions are replaced,
+    New archives are numbered after the largest number in
+    ``<table>_numbers``, so page ids already assigned never change. Archive partitions are replaced,
     so a run interrupted before its ledger entry is simply redone.
     """
     spark = records.sparkSession
     ledger = table.rstrip("/") + "_archives"
-    done, first = set(), 0
-    if fs.exists(spark, ledger):
-        led = spark.read.parquet(ledger)
-        done = {r["path"] for r in led.select("path").collect()}
-        first = (led.agg(F.max("archive_no")).first()[0] or 0) + 1 if done else 0
+    done = {r["path"] for r in fs.read_or_empty(spark, ledger, "path string").collect()}
+    numbering = table.rstrip("/") + "_numbers"
+    known = {r["path"]: r["archive_no"] for r in fs.read_or_empty(
+        spark, numbering, "path string, archive_no bigint").collect()}
     with_records = {r["path"] for r in records.filter(F.col("path").isin(
         sorted(set(available) - done))).select("path").distinct().collect()}
     new = sorted(with_records)
     if not new:
         return 0
-    numbers = spark.createDataFrame([(p, first + i) for i, p in enumerate(new)],
-                                    "path string, archive_no bigint")
-    batch = records.join(numbers.select("path"), "path", "left_semi")
+    # Numbers are committed before any page that uses them, so a rerun after a
+    # stop gives the same pages the same ids.
+    fresh = [p for p in new if p not in known]
+    first = max(known.values(), default=-1) + 1
+    added = [(p, first + i) for i, p in enumerate(fresh)]
+    if added:
+        spark.createDataFrame(added, "path string, archive_no bigint") \
+            .write.mode("append").parquet(numbering)
+    known.update(added)
+    numbers = spark.createDataFrame([(p, known[p]) for p in new], "path string, archive_no bigint")
+    batch = records.filter(F.col("path").isin(new))
     rows = embed_pages(batch, word_vectors, fallback, numbers)
     replace_archives(rows.withColumn("archive", F.col("path")), table)
     numbers.write.mode("append").parquet(ledger)

@@ -66,8 +66,11 @@ def wet_load_rows(records: DataFrame, max_bytes: int = WET_TEXT_CAP) -> DataFram
         h[H.REFERS_TO].alias("refers_to"), "headers", "content")
 
 
-def restrict_to_archives(records: DataFrame, archives: DataFrame) -> DataFrame:
-    """Records of the listed archives (a semi-join on path)."""
+def restrict_to_archives(records: DataFrame, archives: DataFrame | list[str]) -> DataFrame:
+    """Records of the given archives: a short list of paths is pushed into the
+    scan, a table of paths is semi-joined."""
+    if isinstance(archives, list):
+        return records.filter(F.col("path").isin(archives))
     return records.join(archives.select("path").distinct(), "path", "left_semi")
 
 
@@ -83,7 +86,7 @@ def ingest_warc(listing: DataFrame, records: DataFrame, root: str,
     archives = A.discover_archives(listing, None)
     if sample:
         first = A.first_archive_with_uri(archives, records)
-        archives = spark.createDataFrame([(first,)] if first else [], "path string")
+        archives = [first] if first else []
     chosen = restrict_to_archives(records, archives)
     path = write_collection(warc_load_rows(chosen, max_bytes), root, "warc", sample)
     write_load_report(ingest_counts(chosen), path + "_report")
@@ -116,9 +119,7 @@ class StopRequested(RuntimeError):
 
 
 def _ledger_paths(spark: SparkSession, ledger: str) -> set[str]:
-    if not fs.exists(spark, ledger):
-        return set()
-    return {r["path"] for r in spark.read.parquet(ledger).select("path").collect()}
+    return {r["path"] for r in fs.read_or_empty(spark, ledger, "path string").collect()}
 
 
 def resume_ingest_warc(listing: DataFrame, records: DataFrame, root: str,
@@ -143,8 +144,7 @@ def resume_ingest_warc(listing: DataFrame, records: DataFrame, root: str,
         if stop_after_batches is not None and b >= stop_after_batches:
             raise StopRequested(f"stopped after {b} batches")
         batch = todo[start:start + archives_per_batch]
-        batch_df = spark.createDataFrame([(p,) for p in batch], "path string")
-        rows = warc_load_rows(restrict_to_archives(records, batch_df), max_bytes)
+        rows = warc_load_rows(restrict_to_archives(records, batch), max_bytes)
         replace_archives(rows.withColumn("archive", F.col("path")), path)
         stamp = datetime.now(timezone.utc)
         (spark.createDataFrame([(p, stamp) for p in batch],

@@ -15,7 +15,7 @@ from crawlsim.operators.word2vec import MIN_COUNT
 from crawlsim.plans import embed as EM
 from crawlsim.plans import ingest as IN
 from crawlsim.plans import train as TR
-from crawlsim.plans.similar import similar_pages_job
+from crawlsim.plans.similar import similar_pages_for_all
 from crawlsim.session import fresh_dir
 from crawlsim.sinks.collections import write_collection as append_rows
 from crawlsim.sources import tables as T
@@ -95,15 +95,14 @@ def job_embed_new_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def job_title_search_end_to_end(spark: SparkSession, data_dir: str,
-                                min_count: int = MIN_COUNT, n: int = 100,
-                                k: int = TOP_K) -> DataFrame:
+                                min_count: int = MIN_COUNT, k: int = TOP_K) -> DataFrame:
     """Extract titles from WARC records, train word vectors, embed every page,
-    and report the ten most similar pages of each query page."""
+    and report the ten most similar pages of every page."""
     records = T.warc_records(spark, data_dir)
     pages = TR.train_and_embed(records, fresh_dir(spark, "model"),
                                fresh_dir(spark, "page_vectors"), min_count)
     vectors = pages.select("page_id", "uri", "title", "vector")
-    return similar_pages_job(vectors, fresh_dir(spark, "similar_pages"), n, 0, k)
+    return similar_pages_for_all(vectors, fresh_dir(spark, "similar_pages"), k)
 
 
 def titles_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

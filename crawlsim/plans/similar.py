@@ -8,7 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crawlsim.operators.search import TOP_K, query_batch, similarity_report
+from crawlsim.operators.search import (TOP_K, query_batch, similarity_report, top_k_all_pages,
+                                       usable)
 from crawlsim.sinks.reports import (REPORT_COLUMNS, read_report,
                                     replace_report_queries, write_report)
 from crawlsim.sources import fs
@@ -41,6 +42,14 @@ def similar_pages_job(vectors: DataFrame, out: str, n: int = 100, start: int = 0
     return read_report(vectors.sparkSession, out)
 
 
+def similar_pages_for_all(vectors: DataFrame, out: str, k: int = TOP_K) -> DataFrame:
+    """The report for every usable page, as one Parquet table at ``out``."""
+    queries = usable(vectors).select(F.col("page_id").alias("query_id"), "vector", "uri", "title")
+    report = similarity_report(vectors, queries, k, top_k_all_pages(vectors, k))
+    report.select(*REPORT_COLUMNS).write.parquet(out)
+    return vectors.sparkSession.read.parquet(out)
+
+
 def resume_similar_pages(vectors: DataFrame, out: str, n: int = 100,
                          start: int = 0, k: int = TOP_K,
                          queries_per_batch: int = QUERIES_PER_BATCH,
@@ -50,9 +59,7 @@ def resume_similar_pages(vectors: DataFrame, out: str, n: int = 100,
     any folder left partly written."""
     spark = vectors.sparkSession
     ledger = out.rstrip("/") + "_done"
-    done = set()
-    if fs.exists(spark, ledger):
-        done = {r["query_id"] for r in spark.read.parquet(ledger).collect()}
+    done = {r["query_id"] for r in fs.read_or_empty(spark, ledger, "query_id bigint").collect()}
     queries = query_batch(vectors, n, start).persist(StorageLevel.MEMORY_AND_DISK)
     todo = [r["query_id"] for r in queries.select("query_id").orderBy("query_id").collect()
             if r["query_id"] not in done]

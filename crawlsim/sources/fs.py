@@ -21,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: str):
+    """The Parquet table at ``path``, or no rows if nothing was committed yet.
+
+    A first write that died leaves a folder without data files, from which no
+    schema can be inferred; with a given schema it reads as empty.
+    """
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly inside ``path`` (empty if missing)."""
     fs, p = _fs_and_path(spark, path)
@@ -28,9 +39,3 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
         return []
     return sorted(str(s.getPath().getName()) for s in fs.listStatus(p))
 
-
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this process created in the current run."""
-    fs, p = _fs_and_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)

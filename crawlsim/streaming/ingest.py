@@ -30,6 +30,9 @@ WET_STREAM_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "refers_to
                       "headers", "content"]
 
 
+KEY_SCHEMA = "path string, record_no bigint"
+
+
 def record_stream(spark: SparkSession, folder: str, schema: str,
                   glob: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream Parquet record files from ``folder`` (optionally only names
@@ -71,10 +74,8 @@ def append_new_records(batch: DataFrame, sink: str, kind: str = "warc") -> None:
         paths = [r["path"] for r in loaded.select("path").distinct().collect()]
         if not paths:
             return
-        rows = loaded
-        if fs.exists(spark, sink):
-            held = spark.read.parquet(sink).filter(F.col("path").isin(paths)).select(*KEY)
-            rows = loaded.join(held, KEY, "left_anti")
+        held = fs.read_or_empty(spark, sink, KEY_SCHEMA).filter(F.col("path").isin(paths))
+        rows = loaded.join(held, KEY, "left_anti")
         rows.write.mode("append").partitionBy("path").parquet(sink)
     finally:
         loaded.unpersist()
@@ -113,12 +114,10 @@ def count_new_records(batch: DataFrame, sink: str) -> None:
         paths = [r["path"] for r in keys.select("path").distinct().collect()]
         if not paths:
             return
-        new = keys
-        if fs.exists(spark, seen):
-            held = spark.read.parquet(seen).filter(F.col("path").isin(paths)).select(*KEY)
-            new = keys.join(held, KEY, "left_anti")
+        held = fs.read_or_empty(spark, seen, KEY_SCHEMA).filter(F.col("path").isin(paths))
+        new = keys.join(held, KEY, "left_anti")
         new.write.mode("append").partitionBy("path").parquet(seen)
-        touched = spark.read.parquet(seen).filter(F.col("path").isin(paths))
+        touched = fs.read_or_empty(spark, seen, KEY_SCHEMA + ", kept boolean").filter(F.col("path").isin(paths))
         (touched.groupBy("path")
          .agg(F.count(F.lit(1)).alias("records_seen"),
               F.count(F.when(F.col("kept"), 1)).alias("records_loaded"))

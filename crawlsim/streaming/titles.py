@@ -26,32 +26,33 @@ from crawlsim.operators.titles import (assign_chunks, chunk_texts, chunk_titles,
 from crawlsim.sources import fs
 
 TITLE_COLUMNS = ["path", "record_no", "uri", "title"]
+STAGED_SCHEMA = "path string, record_no bigint, is_request boolean, uri string, text string"
+KEY_SCHEMA = "path string, record_no bigint"
 
 
 def _complete_chunks(staged: DataFrame, final: bool) -> DataFrame:
     members = assign_chunks(staged)
+    if final:  # nothing more will come, so a missing record holds nothing up
+        return members
     shape = members.groupBy("path", "chunk").agg(
         F.count(F.lit(1)).alias("n"), F.max("record_no").alias("last"))
     contiguous = shape.filter(F.col("n") == F.col("last") - F.col("chunk") + 1)
-    if not final:
-        nxt = staged.filter("is_request").select(
-            "path", (F.col("record_no") - 1).alias("last"))
-        contiguous = contiguous.join(nxt, ["path", "last"], "left_semi")
+    nxt = staged.filter("is_request").select(
+        "path", (F.col("record_no") - 1).alias("last"))
+    contiguous = contiguous.join(nxt, ["path", "last"], "left_semi")
     return members.join(contiguous.select("path", "chunk"), ["path", "chunk"], "left_semi")
 
 
 def emit_titles(spark: SparkSession, staging: str, out: str,
-                paths: DataFrame | None, final: bool = False) -> None:
-    """Append titles of newly complete chunks of ``paths`` (all if None)."""
-    if not fs.exists(spark, staging):
-        return
-    staged = spark.read.parquet(staging)
+                paths: list[str] | None, final: bool = False) -> None:
+    """Append titles of newly complete chunks of ``paths`` (all if None). Both
+    tables are partitioned by archive, so only those archives are read."""
+    staged = fs.read_or_empty(spark, staging, STAGED_SCHEMA)
+    written = fs.read_or_empty(spark, out, KEY_SCHEMA)
     if paths is not None:
-        staged = staged.join(paths, "path", "left_semi")
-    titles = chunk_titles(chunk_texts(_complete_chunks(staged, final)))
-    if fs.exists(spark, out):
-        titles = titles.join(spark.read.parquet(out).select(*KEY), KEY, "left_anti")
-    titles.select(*TITLE_COLUMNS).write.mode("append").parquet(out)
+        staged, written = (t.filter(F.col("path").isin(paths)) for t in (staged, written))
+    titles = chunk_titles(chunk_texts(_complete_chunks(staged, final))).join(written, KEY, "left_anti")
+    titles.select(*TITLE_COLUMNS).write.mode("append").partitionBy("path").parquet(out)
 
 
 def flush_titles(spark: SparkSession, staging: str, out: str) -> None:
@@ -66,12 +67,11 @@ def stream_titles(stream: DataFrame, staging: str, out: str, checkpoint: str,
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        fields = page_record_fields(batch)
-        new = fields
-        if fs.exists(spark, staging):
-            new = fields.join(spark.read.parquet(staging).select(*KEY), KEY, "left_anti")
-        new.write.mode("append").parquet(staging)
-        emit_titles(spark, staging, out, batch.select("path").distinct(), final=False)
+        paths = [r["path"] for r in batch.select("path").distinct().collect()]
+        held = fs.read_or_empty(spark, staging, KEY_SCHEMA).filter(F.col("path").isin(paths))
+        new = page_record_fields(batch).join(held, KEY, "left_anti")
+        new.write.mode("append").partitionBy("path").parquet(staging)
+        emit_titles(spark, staging, out, paths)
 
     q = (stream.writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint))
