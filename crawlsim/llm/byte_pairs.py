@@ -31,7 +31,7 @@ from crawlsim.session import ship_package
 GPT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 ROOT = 0
 #: Entries after which a worker's lookup tables start afresh, to bound memory.
-MAX_PIECES, MAX_STATES, MAX_PAIRS = 400_000, 250_000, 1_000_000
+MAX_PIECES, MAX_STATES, MAX_PAIRS = 200_000, 200_000, 500_000
 
 
 def default_ranks_path() -> str:
