@@ -42,12 +42,3 @@ def is_usable(v) -> Column:
     """A vector that can be scored: non-null with some non-zero element."""
     v = _col(v)
     return v.isNotNull() & F.exists(v, lambda x: x != 0)
-
-
-def add(a, b) -> Column:
-    return F.zip_with(_col(a), _col(b), lambda x, y: x + y)
-
-
-def scale(a, divisor) -> Column:
-    d = divisor if isinstance(divisor, Column) else F.lit(float(divisor))
-    return F.transform(_col(a), lambda x: x / d)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsim.functions.text import decode_utf8
-from crawlsim.operators.records import KEY, distinct_records
+from crawlsim.operators.records import KEY, drop_copies
 from crawlsim.operators.sequence import exclusive_running_sum
 
 RECORD_MARKER = "WARC/1.0"
@@ -38,7 +38,7 @@ def record_text(headers="headers", payload="payload") -> Column:
 
 def record_texts(records: DataFrame) -> DataFrame:
     """``(path, record_no, text)`` for each distinct record."""
-    return distinct_records(records, record_text().alias("text"))
+    return drop_copies(records).select(*KEY, record_text().alias("text"))
 
 
 def text_lines(records: DataFrame) -> DataFrame:

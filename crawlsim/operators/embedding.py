@@ -31,6 +31,18 @@ def _sum_vectors(vectors_col: str):
                        lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
 
 
+def mean_word_vectors(words: DataFrame, key: str, word_vectors: DataFrame) -> DataFrame:
+    """``(key, known, vector)`` from ``(key, word)`` rows: the mean vector of the
+    known words. Repeats count, but each word's vector is gathered once per key."""
+    counts = words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("n"))
+    known = (counts.join(word_vectors.select("word", "vector"), "word")
+             .groupBy(key)
+             .agg(F.sum("n").alias("known"),
+                  F.collect_list(F.transform("vector", lambda x: x * F.col("n"))).alias("vs")))
+    return known.select(
+        key, "known", F.transform(_sum_vectors("vs"), lambda x: x / F.col("known")).alias("vector"))
+
+
 def title_vectors(titles: DataFrame, word_vectors: DataFrame,
                   title: str = "title") -> DataFrame:
     """Per distinct non-null title: ``(title, tokens, known, vector)``.
@@ -40,15 +52,8 @@ def title_vectors(titles: DataFrame, word_vectors: DataFrame,
     """
     distinct = (titles.select(F.col(title).alias("title"))
                 .filter(F.col("title").isNotNull()).distinct())
-    tokens = distinct.select("title", F.posexplode(title_tokens("title"))
-                             .alias("pos", "word"))
-    known = (tokens.join(word_vectors.select("word", "vector"), "word")
-             .groupBy("title")
-             .agg(F.count(F.lit(1)).alias("known"),
-                  F.collect_list("vector").alias("vs")))
-    means = known.select(
-        "title", "known",
-        F.transform(_sum_vectors("vs"), lambda x: x / F.col("known")).alias("vector"))
+    tokens = distinct.select("title", F.explode(title_tokens("title")).alias("word"))
+    means = mean_word_vectors(tokens, "title", word_vectors)
     return (distinct.join(means, "title", "left")
             .select("title",
                     F.size(title_tokens("title")).alias("tokens"),

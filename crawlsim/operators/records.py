@@ -20,6 +20,9 @@ KEY = ["path", "record_no"]
 WARC_PAYLOAD_CAP = 3_000_000
 WET_TEXT_CAP = 3_145_728
 
+# Archives with repeated records that one filter may name.
+MAX_REPEATING_ARCHIVES = 1000
+
 DEFAULT_FLAT_KEYS = (H.WARC_TYPE, H.WARC_DATE, H.RECORD_ID, H.TARGET_URI,
                      "content-type", H.CONTENT_LENGTH)
 
@@ -34,9 +37,30 @@ def distinct_records(records: DataFrame, *cols: Column | str) -> DataFrame:
     return records.dropDuplicates(KEY)
 
 
+def drop_copies(records: DataFrame, max_archives: int = MAX_REPEATING_ARCHIVES) -> DataFrame:
+    """One row per ``(path, record_no)``, all columns kept, moving few payloads.
+
+    Copies come from restarted loads, so they sit in few archives. Those are
+    found from the two key columns alone; only their records are shuffled, and
+    all others stay where they were read. With more than ``max_archives`` such
+    archives every record is shuffled: the same result, at a higher price.
+    """
+    repeated = (records.groupBy(*KEY).agg(F.count(F.lit(1)).alias("copies"))
+                .filter("copies > 1").select("path").distinct()
+                .limit(max_archives + 1).collect())
+    if not repeated:
+        return records
+    if len(repeated) > max_archives:
+        return records.dropDuplicates(KEY)
+    paths = [r["path"] for r in repeated if r["path"] is not None]
+    inside = F.col("path").isNull() | F.col("path").isin(paths)
+    outside = F.col("path").isNotNull() & ~F.col("path").isin(paths)
+    return records.filter(outside).unionByName(records.filter(inside).dropDuplicates(KEY))
+
+
 def scan_records(records: DataFrame, content_col: str = "payload") -> DataFrame:
     """Record table with headers as a lower-cased map and the full content."""
-    return (distinct_records(records)
+    return (drop_copies(records)
             .select(*KEY, H.header_map("headers").alias("headers"),
                     F.col(content_col).alias("content")))
 
@@ -74,8 +98,8 @@ def cap_utf8_text(text, max_bytes: int) -> Column:
 
 def cap_payload(records: DataFrame, max_bytes: int = WARC_PAYLOAD_CAP) -> DataFrame:
     """First ``max_bytes`` bytes of each payload; headers unchanged."""
-    return distinct_records(
-        records, "headers",
+    return drop_copies(records).select(
+        *KEY, "headers",
         cap_bytes("payload", max_bytes).alias("content"),
         F.length("payload").cast("bigint").alias("payload_bytes"))
 

@@ -253,7 +253,12 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
 
 def block_pair_top_k(qs: DataFrame, cs: DataFrame, keys: list[str], k: int,
                      low_precision: bool = False) -> DataFrame:
-    """Local top-k rows of every (query block, candidate block) pair.
+    """Local top-k rows of every (query block, candidate block) pair."""
+    return block_pairs(qs, cs, keys, _block_scorer(k, low_precision), PARTIAL_SCHEMA)
+
+
+def block_pairs(qs: DataFrame, cs: DataFrame, keys: list[str], scorer, schema: str) -> DataFrame:
+    """Runs ``scorer`` on every (query block, candidate block) pair.
 
     ``qs``: ``(query_id, qvec, *keys, nq, nc)``; ``cs``: ``(page_id, cvec,
     *keys, nq, nc)``, where ``nq`` and ``nc`` are the numbers of query and
@@ -274,7 +279,7 @@ def block_pair_top_k(qs: DataFrame, cs: DataFrame, keys: list[str], k: int,
     gk = [*keys, "qb", "cb"]
     return (qx.select("query_id", "qvec", *gk).groupBy(*gk)
             .cogroup(cx.select("page_id", "cvec", *gk).groupBy(*gk))
-            .applyInArrow(_block_scorer(k, low_precision), PARTIAL_SCHEMA))
+            .applyInArrow(scorer, schema))
 
 
 def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
@@ -282,6 +287,12 @@ def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
                           low_precision: bool = False) -> DataFrame:
     """Local top-k rows of every (query block, candidate block) pair, with
     both sides split into blocks of about ``block_rows`` rows."""
+    return block_pair_top_k(*split_into_blocks(q, c, block_rows), ["d"], k, low_precision)
+
+
+def split_into_blocks(q: DataFrame, c: DataFrame,
+                      block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
+    """Both sides with the numbers of blocks that :func:`block_pairs` needs."""
     spark = q.sparkSession
     nq, nc = q.count(), c.count()
     parallel = int(spark.conf.get("spark.sql.shuffle.partitions", "8"))
@@ -291,26 +302,14 @@ def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
     blocks = [F.lit(bq).cast("bigint").alias("nq"), F.lit(bcn).cast("bigint").alias("nc")]
     qs = q.select("query_id", F.col("vector").alias("qvec"), F.size("vector").alias("d"), *blocks)
     cs = c.select("page_id", F.col("vector").alias("cvec"), F.size("vector").alias("d"), *blocks)
-    return block_pair_top_k(qs, cs, ["d"], k, low_precision)
-
-
-def distinct_vector_groups(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Collapse identical usable vectors.
-
-    Returns ``(groups, members)``: ``groups`` is ``(vid, vector)`` with ``vid``
-    the smallest page id of the group, ``members`` is ``(page_id, vid)``.
-    """
-    u = usable(vectors.select("page_id", "vector"))
-    groups = u.groupBy("vector").agg(F.min("page_id").alias("vid"))
-    members = u.join(groups, "vector").select("page_id", "vid")
-    return groups.select("vid", "vector"), members
+    return qs, cs
 
 
 def distinct_candidates(vectors: DataFrame, k: int = TOP_K):
     """``(groups, members, candidates)`` for an all-pages search.
 
-    ``groups`` ``(vid, vector)`` and ``members`` ``(page_id, vid)`` are as in
-    :func:`distinct_vector_groups`; ``candidates`` ``(page_id, vid, vector)``
+    ``groups`` ``(vid, vector)`` holds each distinct usable vector with the
+    smallest page id that has it, ``members`` is ``(page_id, vid)``; ``candidates`` ``(page_id, vid, vector)``
     keeps the ``k`` smallest page ids of each group, the only members that can
     rank (a group's members score alike and ties go to the smaller id).
     Groups and members are persisted (memory, spilling to disk) by the first

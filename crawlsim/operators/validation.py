@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crawlsim.functions import headers as H
-from crawlsim.operators.records import distinct_records
+from crawlsim.operators.records import drop_copies
 
 # RFC 4648 base32 alphabet.
 BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -36,15 +36,21 @@ def _present(c: Column) -> Column:
 
 
 def validation_reason(headers="headers", payload="payload") -> Column:
-    """Name of the first failing check, or null for a valid record."""
+    """Name of the first failing check, or null for a valid record.
+
+    ``payload`` is the record's block as bytes. A header without a value counts
+    as empty, so an empty digest is a wrong one.
+    """
+    payload = F.col(payload) if isinstance(payload, str) else payload
     wtype = H.last_header_stripped(headers, H.WARC_TYPE)
     rid = H.last_header_stripped(headers, H.RECORD_ID)
     date = H.last_header_stripped(headers, H.WARC_DATE)
     length = H.last_header_stripped(headers, H.CONTENT_LENGTH)
-    digest = H.last_header_stripped(headers, H.BLOCK_DIGEST)
+    digest = F.when(H.has_header(headers, H.BLOCK_DIGEST),
+                    F.coalesce(H.last_header_stripped(headers, H.BLOCK_DIGEST), F.lit("")))
     date_ok = (F.coalesce(date.rlike(WARC_DATE_PATTERN), F.lit(False))
                & F.try_to_timestamp(date, F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull())
-    size = F.length(F.col(payload)).cast("decimal(38,0)")
+    size = F.length(payload).cast("decimal(38,0)")
     length_ok = (F.coalesce(length.rlike(r"^[0-9]+$"), F.lit(False))
                  & (length.try_cast("decimal(38,0)") == size))
     digest_ok = digest.isNull() | (
@@ -56,23 +62,16 @@ def validation_reason(headers="headers", payload="payload") -> Column:
             .when(~digest_ok, "bad_digest"))
 
 
-def validate_records(records: DataFrame) -> DataFrame:
-    """``(path, record_no, valid, reason)`` for every distinct record."""
-    return (distinct_records(records, validation_reason().alias("reason"))
-            .select("path", "record_no", F.col("reason").isNull().alias("valid"),
-                    "reason"))
-
-
-def checked_records(records: DataFrame) -> DataFrame:
+def checked_records(records: DataFrame, payload="payload") -> DataFrame:
     """Every distinct record with ``reason`` (null when valid) and
     ``verdict`` (``clean`` or ``quarantine``)."""
-    return (distinct_records(records).withColumn("reason", validation_reason())
+    return (drop_copies(records).withColumn("reason", validation_reason(payload=payload))
             .withColumn("verdict", F.when(F.col("reason").isNull(), F.lit("clean"))
                         .otherwise(F.lit("quarantine"))))
 
 
-def write_checked(records: DataFrame, path: str) -> None:
+def write_checked(records: DataFrame, path: str, payload="payload") -> None:
     """Write the clean and quarantine tables in one pass over the records,
     as the partitions ``verdict=clean`` and ``verdict=quarantine`` of
     ``path``; payloads are read and digested once."""
-    checked_records(records).write.partitionBy("verdict").parquet(path)
+    checked_records(records, payload).write.partitionBy("verdict").parquet(path)

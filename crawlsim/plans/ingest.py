@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from crawlsim.functions import headers as H
 from crawlsim.operators.records import (KEY, WARC_PAYLOAD_CAP, WET_TEXT_CAP,
-                                        cap_bytes, cap_utf8_text, ingest_counts)
+                                        cap_bytes, cap_utf8_text, drop_copies,
+                                        ingest_counts)
 from crawlsim.sinks.collections import (collection_path, replace_archives,
                                         write_collection, write_load_report)
 from crawlsim.sources import archives as A
@@ -39,13 +40,11 @@ WET_SAMPLE_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "headers",
 def warc_load_rows(records: DataFrame, max_bytes: int = WARC_PAYLOAD_CAP) -> DataFrame:
     """Collection rows for WARC records that carry a target URI.
 
-    The filter and the byte cap run before de-duplication, so dropped
-    records and cut payload bytes never reach the shuffle.
+    Only archives that hold copies are shuffled.
     """
-    kept = (records.filter(H.has_header("headers", H.TARGET_URI))
+    kept = (drop_copies(records).filter(H.has_header("headers", H.TARGET_URI))
             .select(*KEY, H.header_map("headers").alias("headers"),
-                    cap_bytes("payload", max_bytes).alias("content"))
-            .dropDuplicates(KEY))
+                    cap_bytes("payload", max_bytes).alias("content")))
     h = F.col("headers")
     return kept.select(
         *KEY, h[H.WARC_TYPE].alias("warc_type"), h[H.TARGET_URI].alias("target_uri"),
@@ -56,10 +55,9 @@ def warc_load_rows(records: DataFrame, max_bytes: int = WARC_PAYLOAD_CAP) -> Dat
 def wet_load_rows(records: DataFrame, max_bytes: int = WET_TEXT_CAP) -> DataFrame:
     """Collection rows for WET records that carry a target URI; text is cut
     to ``max_bytes`` UTF-8 bytes."""
-    kept = (records.filter(H.has_header("headers", H.TARGET_URI))
+    kept = (drop_copies(records).filter(H.has_header("headers", H.TARGET_URI))
             .select(*KEY, H.header_map("headers").alias("headers"),
-                    cap_utf8_text("content", max_bytes).alias("content"))
-            .dropDuplicates(KEY))
+                    cap_utf8_text("content", max_bytes).alias("content")))
     h = F.col("headers")
     return kept.select(
         *KEY, h[H.WARC_TYPE].alias("warc_type"), h[H.TARGET_URI].alias("target_uri"),

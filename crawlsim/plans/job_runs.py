@@ -103,16 +103,3 @@ def job_title_search_end_to_end(spark: SparkSession, data_dir: str,
                                fresh_dir(spark, "page_vectors"), min_count)
     vectors = pages.select("page_id", "uri", "title", "vector")
     return similar_pages_for_all(vectors, fresh_dir(spark, "similar_pages"), k)
-
-
-def titles_with_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page titles with their vectors from the word-vector table (no writes)."""
-    return EM.embed_pages(T.warc_records(spark, data_dir), T.word_vectors(spark, data_dir))
-
-
-def vocabulary_of_collection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct lower-cased title tokens of the stored titles (the vocabulary
-    a full-vocabulary model trained on them has)."""
-    from crawlsim.functions.text import lower_tokens
-    docs = T.title_docs(spark, data_dir).filter(F.col("title").isNotNull())
-    return docs.select(F.explode(lower_tokens("title")).alias("word")).distinct()

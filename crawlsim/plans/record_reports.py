@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsim.operators import records as R
-from crawlsim.operators.validation import validate_records, write_checked
+from crawlsim.operators.validation import write_checked
 from crawlsim.plans.upsert import merge_by_record_id
 from crawlsim.session import fresh_dir
 from crawlsim.sources import tables as T
@@ -58,18 +58,23 @@ def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.ingest_counts(T.warc_records(spark, data_dir))
 
 
-def validate_warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate every record, write the clean and quarantine tables, and
-    return the per-record verdicts."""
+def _verdicts(spark: SparkSession, records: DataFrame, payload) -> DataFrame:
     out = fresh_dir(spark, "validated")
-    write_checked(T.warc_records(spark, data_dir), out)
+    write_checked(records, out, payload)
     return spark.read.parquet(out).select(
         "path", "record_no", (F.col("verdict") == "clean").alias("valid"), "reason")
 
 
-def validate_warc_records_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-record verdicts without writing the clean and quarantine tables."""
-    return validate_records(T.warc_records(spark, data_dir))
+def validate_warc_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate every record, write the clean and quarantine tables, and
+    return the per-record verdicts."""
+    return _verdicts(spark, T.warc_records(spark, data_dir), "payload")
+
+
+def validate_wet_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same checks for text records as received, over the UTF-8 bytes of
+    their text."""
+    return _verdicts(spark, T.wet_received(spark, data_dir), F.encode("content", "UTF-8"))
 
 
 def upsert_warc_collection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crawlsim.functions import vectors as V
 from crawlsim.functions.text import strip_ws
 from crawlsim.operators import search as S
-from crawlsim.plans.similar import resume_similar_pages, similar_pages, similar_pages_job
+from crawlsim.plans.similar import resume_similar_pages, similar_pages_job
 from crawlsim.session import fresh_dir
 from crawlsim.sinks.vectors import write_page_vectors as save_vectors
 from crawlsim.sources import tables as T
@@ -205,11 +205,6 @@ def resume_similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                 queries_per_batch=25)
 
 
-def similar_pages_lazy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report rows without writing them."""
-    return similar_pages(_pages(spark, data_dir))
-
-
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, tables registered as views under their names) that
 # states the same results; tests compare the queries above with it.

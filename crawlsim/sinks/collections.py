@@ -27,11 +27,6 @@ def write_collection(rows: DataFrame, root: str, kind: str = "warc",
     return path
 
 
-def read_collection(spark: SparkSession, root: str, kind: str = "warc",
-                    sample: bool = False) -> DataFrame:
-    return spark.read.parquet(collection_path(root, kind, sample))
-
-
 def replace_archives(rows: DataFrame, path: str, archive_col: str = "archive") -> None:
     """Write rows partitioned by archive, replacing only the archives present.
 

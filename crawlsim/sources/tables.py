@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 CRAWL_FILES = "crawl_files"
 WARC_RECORDS = "warc_records"
 WET_RECORDS = "wet_records"
+WET_RECEIVED = "wet_received"
 TITLE_DOCS = "title_docs"
 WORD_VECTORS = "word_vectors"
 PAGE_VECTORS = "page_vectors"
@@ -43,6 +44,10 @@ def wet_records(spark, data_dir):
     return read_table(spark, data_dir, WET_RECORDS)
 
 
+def wet_received(spark, data_dir):
+    return read_table(spark, data_dir, WET_RECEIVED)
+
+
 def title_docs(spark, data_dir):
     return read_table(spark, data_dir, TITLE_DOCS)
 

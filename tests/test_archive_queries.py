@@ -6,7 +6,7 @@ import pytest
 
 from crawlsim.operators import archive_text as AT
 from crawlsim.operators import titles as TT
-from crawlsim.operators.validation import validate_records
+from crawlsim.operators.validation import checked_records
 from crawlsim.plans import archive_reports as ar
 from crawlsim.plans import embed as EM
 from crawlsim.plans import ingest as IN
@@ -95,7 +95,9 @@ def test_page_titles_and_vectors(spark, data_dir):
 
 
 def test_validate_warc_records(spark, data_dir):
-    same(validate_records(T.warc_records(spark, data_dir)), brute.validate(data_dir))
+    checked = checked_records(T.warc_records(spark, data_dir))
+    same(checked.selectExpr("path", "record_no", "reason IS NULL AS valid", "reason"),
+         brute.validate(data_dir))
 
 
 def test_ingest_warc(spark, data_dir, tmp_folder):

@@ -6,6 +6,7 @@ import duckdb
 import pytest
 
 from crawlsim.plans import archive_reports as ar
+from crawlsim.plans import neighbour_reports as nr
 from crawlsim.plans import record_reports as rr
 from crawlsim.plans import title_reports as tr
 from crawlsim.plans import vector_reports as vr
@@ -56,6 +57,9 @@ CASES = [
     (tr.embed_titles, tr.EMBED_TITLES_SQL),
     (tr.embed_titles_fallback, tr.EMBED_TITLES_FALLBACK_SQL),
     (tr.vocabulary_coverage, tr.VOCABULARY_COVERAGE_SQL),
+    (nr.similar_pages_excluding_self, nr.SIMILAR_PAGES_EXCLUDING_SELF_SQL),
+    (nr.similar_words, nr.SIMILAR_WORDS_SQL),
+    (nr.job_similar_sites, nr.SIMILAR_SITES_SQL),
 ]
 
 
