@@ -39,6 +39,9 @@ BLOCK_ROWS = 16384
 # Rows per side of one score matrix inside a task (4096 x 4096 doubles).
 SCORE_CHUNK = 4096
 
+# Queries scored at once against a batch of candidates (1024 x 10,000 doubles).
+QUERY_CHUNK = 1024
+
 PARTIAL_SCHEMA = "query_id bigint, page_id bigint, similarity double"
 RESULT_COLS = ["query_id", "rank", "page_id", "similarity"]
 
@@ -139,36 +142,80 @@ def _emit(qids, best_s, best_i):
         names=["query_id", "page_id", "similarity"])
 
 
+def _query_chunks(table: pa.Table) -> list[tuple]:
+    """``(length, ids, matrix, norms)`` of at most ``QUERY_CHUNK`` queries each,
+    from ``(query_id, vector, d)`` rows; ``d`` is the vector's length."""
+    ids = table.column("query_id").to_numpy().astype(np.int64)
+    dims = table.column("d").to_numpy()
+    vecs = table.column("vector").combine_chunks()
+    chunks = []
+    for d in np.unique(dims):
+        same = np.nonzero(dims == d)[0]
+        for start in range(0, len(same), QUERY_CHUNK):
+            sel = same[start:start + QUERY_CHUNK]
+            qmat = dense_matrix(vecs.take(pa.array(sel)))
+            chunks.append((int(d), ids[sel], qmat, np.sqrt(np.einsum("ij,ij->i", qmat, qmat))))
+    return chunks
+
+
+def _by_length(batch: pa.RecordBatch):
+    """``(length, row numbers, matrix)`` for every length of non-null vectors in a batch."""
+    vecs = batch.column("vector")
+    lens = pc.fill_null(pc.list_value_length(vecs), -1).to_numpy(zero_copy_only=False)
+    for d in np.unique(lens[lens >= 0]):
+        sel = np.nonzero(lens == d)[0]
+        yield int(d), sel, dense_matrix(vecs.take(pa.array(sel)))
+
+
 def _broadcast_scorer(bc, k, low_precision=False):
     def score(batches):
-        queries = bc.value  # {dim: (qids, qmat, qnorm)}
-        best = {d: (np.full((len(q[0]), 0), -np.inf), np.zeros((len(q[0]), 0), np.int64))
-                for d, q in queries.items()}
+        queries = bc.value
+        best = [(np.full((len(ids), 0), -np.inf), np.zeros((len(ids), 0), np.int64))
+                for _, ids, _, _ in queries]
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = batch.column("page_id").to_numpy(zero_copy_only=False)
-            vecs = batch.column("vector")
-            lens = pc.list_value_length(vecs).to_numpy(zero_copy_only=False)
-            for d in np.unique(lens):
-                if int(d) not in queries:
-                    continue
-                qids, qmat, qnorm = queries[int(d)]
-                sel = np.nonzero(lens == d)[0]
-                sub = vecs if len(sel) == len(lens) else vecs.take(pa.array(sel))
-                cmat = dense_matrix(sub)
-                scores = _score(qmat, qnorm, cmat, low_precision)
-                merged = _topk_merge(*best[int(d)], scores, ids[sel], k)
-                if low_precision:
-                    _exact_rescore(qmat, qnorm, cmat, ids[sel], *merged)
-                best[int(d)] = merged
-        for d, (qids, _, _) in queries.items():
-            out = _emit(qids, *best[d])
+            page_ids = batch.column("page_id").to_numpy(zero_copy_only=False)
+            for d, rows, cmat in _by_length(batch):
+                ids = page_ids[rows]
+                for n, (length, _, qmat, qnorm) in enumerate(queries):
+                    if length != d:
+                        continue
+                    best[n] = _topk_merge(*best[n], _score(qmat, qnorm, cmat, low_precision), ids, k)
+                    if low_precision:
+                        _exact_rescore(qmat, qnorm, cmat, ids, *best[n])
+        for (_, qids, _, _), found in zip(queries, best):
+            out = _emit(qids, *found)
             if out is not None and out.num_rows:
                 yield out
     return score
 
 
+def score_all_pages(queries: DataFrame, pages: DataFrame) -> DataFrame:
+    """``(query_id, page_id, similarity)`` for every page and each of a few
+    queries; null where a page's vector is null, all zero or of another length.
+
+    Each Arrow batch is one matrix product, so a page's length is computed once.
+    """
+    spark = queries.sparkSession
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(
+        _query_chunks(queries.select("query_id", "vector", F.size("vector").alias("d")).toArrow()))
+
+    def score(batches):
+        for batch in batches:
+            ids = batch.column("page_id").to_numpy(zero_copy_only=False)
+            parts = list(_by_length(batch))
+            for length, qids, qmat, qnorm in bc.value:
+                scores = np.full((len(qids), len(ids)), np.nan)
+                for d, rows, cmat in parts:
+                    if d == length:
+                        scores[:, rows] = _score(qmat, qnorm, cmat)
+                for qid, row in zip(qids, scores):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(ids), qid)), pa.array(ids),
+                         pa.array(row, from_pandas=True)], names=["query_id", "page_id", "similarity"])
+    return pages.select("page_id", "vector").mapInArrow(score, PARTIAL_SCHEMA)
+
+
 def _empty_partial() -> pa.Table:
     return pa.table({"query_id": pa.array([], pa.int64()),
                      "page_id": pa.array([], pa.int64()),
@@ -236,16 +283,7 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
         if not size["rows"]:
             return spark.createDataFrame([], "query_id bigint, rank int, "
                                              "page_id bigint, similarity double")
-        table = probe.toArrow()
-        ids = table.column("query_id").to_numpy().astype(np.int64)
-        dims = table.column("d").to_numpy()
-        vecs = table.column("vector").combine_chunks()
-        payload = {}
-        for d in np.unique(dims):
-            sel = np.nonzero(dims == d)[0]
-            qmat = dense_matrix(vecs.take(pa.array(sel)))
-            payload[int(d)] = (ids[sel], qmat, np.sqrt(np.einsum("ij,ij->i", qmat, qmat)))
-        bc = spark.sparkContext.broadcast(payload)
+        bc = spark.sparkContext.broadcast(_query_chunks(probe.toArrow()))
         partial = c.mapInArrow(_broadcast_scorer(bc, k, low_precision), PARTIAL_SCHEMA)
         return final_rank(partial, k)
     return final_rank(blocked_partial_top_k(q, c, k, block_rows, low_precision), k)

@@ -124,22 +124,9 @@ def _first_queries(spark, data_dir, n=100):
 def score_query_batch(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """Cosine of every page against each of the first ``n`` usable pages.
 
-    The query batch is bounded by ``n`` and broadcast; each page row is
-    scored against every query in JVM array expressions.
+    The query batch is bounded by ``n`` and broadcast.
     """
-    pages = _pages(spark, data_dir)
-    rows = _first_queries(spark, data_dir, n).collect()
-    if not rows:
-        return _empty(spark, "query_id bigint, page_id bigint, similarity double")
-    qs = F.array(*[F.struct(F.lit(r["query_id"]).cast("bigint").alias("q"),
-                            V.literal_vector(r["vector"]).alias("v"),
-                            F.lit(float(sum(x * x for x in r["vector"]) ** 0.5)).alias("n"))
-                   for r in rows])
-    scored = pages.select("page_id", F.explode(F.transform(
-        qs, lambda s: F.struct(s["q"].alias("query_id"),
-                               V.cosine("vector", s["v"], s["n"]).alias("similarity"))
-    )).alias("e"))
-    return scored.select("e.query_id", "page_id", "e.similarity")
+    return S.score_all_pages(_first_queries(spark, data_dir, n), _pages(spark, data_dir))
 
 
 def top_k_per_query(spark: SparkSession, data_dir: str, k: int = S.TOP_K,
