@@ -58,19 +58,58 @@ def text_lines(records: DataFrame) -> DataFrame:
                     "value"))
 
 
+def _border_cuts(texts: DataFrame, delimiter: str) -> DataFrame:
+    """For every record, what a delimiter that spans two records needs:
+    ``(path, record_no, following, taken)``.
+
+    ``following`` is the start of the next record, one character short of the
+    delimiter; ``taken`` counts the record's own first characters that belong
+    to a delimiter begun in the record before. Only such short ends of the
+    texts are moved, never whole ones.
+    """
+    reach = len(delimiter) - 1
+    ends = exclusive_running_sum(
+        texts.select(*KEY, F.left("text", F.lit(reach)).alias("head"),
+                     F.right("text", F.lit(reach)).alias("tail"), F.lit(1).alias("one")),
+        "path", "record_no", "one", "place").drop("one")
+    heads = ends.select("path", (F.col("place") - 1).alias("place"), F.col("head").alias("following"))
+    ends = ends.join(heads, ["path", "place"], "left").withColumn(
+        "following", F.coalesce("following", F.lit("")))
+    at = F.instr(F.concat("tail", "following"), delimiter)
+    passed = F.when(at > 0, at - 1 + len(delimiter) - F.length("tail")).otherwise(0)
+    before = ends.select("path", (F.col("place") + 1).alias("place"), passed.alias("taken"))
+    return ends.join(before, ["path", "place"], "left").select(
+        *KEY, "following", F.coalesce("taken", F.lit(0)).alias("taken"))
+
+
+def _pieces(texts: DataFrame, delimiter: str) -> DataFrame:
+    """``(path, record_no, pieces)``: each record's text cut at the delimiter."""
+    pattern = "\\Q" + delimiter.replace("\\E", "\\E\\\\E\\Q") + "\\E"
+    if "\nW" not in delimiter:  # the border of two records ends a line, then reads WARC
+        return texts.select(*KEY, F.split("text", pattern, -1).alias("pieces"))
+    own = F.substring("text", F.col("taken") + 1, F.length("text"))
+    cut = texts.join(_border_cuts(texts, delimiter), KEY).select(
+        *KEY, F.length("following").alias("extra"),
+        F.split(F.concat(own, "following"), pattern, -1).alias("pieces"))
+    # The last piece gives back what was borrowed from the next record.
+    last = F.element_at("pieces", -1)
+    return cut.select(*KEY, F.concat(
+        F.slice("pieces", F.lit(1), F.size("pieces") - 1),
+        F.array(F.left(last, F.length(last) - F.col("extra")))).alias("pieces"))
+
+
 def delimited_chunks(records: DataFrame, delimiter: str = RECORD_MARKER) -> DataFrame:
     """Archive text cut at every ``delimiter``: ``(path, chunk_no, value)``.
 
     Cuts are made left to right without overlap and the delimiter is dropped.
     The piece before the first delimiter is chunk 0 (empty when the archive
     starts with the delimiter); an empty piece after a delimiter that ends
-    the archive is not emitted. Chunks may span records.
+    the archive is not emitted. Chunks may span records, and so may a
+    delimiter, unless it is longer than the record it runs into.
     """
     if not delimiter:
         raise ValueError("delimiter must not be empty")
-    pattern = "\\Q" + delimiter.replace("\\E", "\\E\\\\E\\Q") + "\\E"
-    recs = record_texts(records).select(
-        *KEY, F.split("text", pattern, -1).alias("pieces"))
+    recs = _pieces(record_texts(records), delimiter)
     counts = recs.select(*KEY, (F.size("pieces") - 1).alias("cuts"))
     offsets = exclusive_running_sum(counts, "path", "record_no", "cuts", "cuts_before")
     pieces = (recs.join(offsets.select(*KEY, "cuts_before"), KEY)

@@ -46,7 +46,7 @@ def test_scan_text_lines(spark, data_dir):
     same(ar.scan_text_lines(spark, data_dir), brute.text_lines(data_dir))
 
 
-@pytest.mark.parametrize("delimiter", ["WARC/1.0", "WARC-Type: request"])
+@pytest.mark.parametrize("delimiter", ["WARC/1.0", "WARC-Type: request", "\r\n\r\nWARC/1.0", "\r\nWARC/1.0\r\n"])
 def test_scan_delimited_records(spark, data_dir, delimiter):
     same(ar.scan_delimited_records(spark, data_dir, delimiter),
          brute.chunks(data_dir, delimiter))
