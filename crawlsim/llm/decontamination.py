@@ -20,11 +20,20 @@ from crawlsim.llm.columns import let, sliding, text_or_empty, window_hashes
 WINDOW_WORDS = 10
 NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-#: Up to so many benchmark fingerprints (about 100 bytes each) go to every
-#: task; beyond that they are joined by shuffle.
+#: Up to so many benchmark fingerprints, text keys or found items (about 100
+#: bytes each) go to every task; beyond that they are joined by shuffle.
 BROADCAST_ROWS = 300_000
 
 
+def _sized(df: DataFrame, weight: Column | None = None) -> DataFrame:
+    """``df``, persisted and marked for broadcast if it has few enough rows
+    (or a small enough sum of ``weight``). The other side of a join with it then
+    stays where it is, however many of its rows share one text."""
+    kept = df.persist()
+    size = kept.agg(F.sum(F.lit(1) if weight is None else weight)).first()[0] or 0
+    return F.broadcast(kept) if size <= BROADCAST_ROWS else kept
+
+
 def plain_words(text: Column) -> Column:
     """Words of digits, letters a-z and characters outside ASCII; A-Z count as
     a-z. A null text has none."""
@@ -95,19 +104,15 @@ def text_keys(text: Column) -> list[Column]:
 def _hits(docs: DataFrame, items: DataFrame, window: int, text_col: str) -> DataFrame:
     """Shared windows of one length: ``text_hash, text_check, item, start, stop``."""
     keys = ["text_hash", "text_check"]
-    prints = _located(items, ["item"], window).where(F.array_contains("prints", F.col("gram"))) \
-        .select("item", "gram", F.col("around").alias("item_around")).distinct().persist()
-    small = prints.count() <= BROADCAST_ROWS
-    def sized(df):
-        return F.broadcast(df) if small else df
-
+    prints = _sized(_located(items, ["item"], window).where(F.array_contains("prints", F.col("gram")))
+                    .select("item", "gram", F.col("around").alias("item_around")).distinct())
+    grams = _sized(prints.select("gram").distinct())
     texts = docs.select(*text_keys(F.col(text_col)), F.col(text_col).alias("text"))
-    suspects = (texts.select(*keys, F.explode(fingerprints(
-                    window_hashes(plain_words(F.col("text")), gram_words(window)), window)).alias("gram"))
-                .join(sized(prints.select("gram").distinct()), "gram", "left_semi")
-                .select(*keys).distinct())
+    suspects = _sized(texts.select(*keys, F.explode(fingerprints(
+                          window_hashes(plain_words(F.col("text")), gram_words(window)), window)).alias("gram"))
+                      .join(grams, "gram", "left_semi").select(*keys).distinct())
     rows = texts.join(suspects, keys, "left_semi").select(*keys, plain_words(F.col("text")).alias("words"))
-    return (_located(rows, keys, window).drop("prints").join(sized(prints), "gram")
+    return (_located(rows, keys, window).drop("prints").join(prints, "gram")
             .select(*keys, "item", F.explode(F.filter(F.transform(
                 F.zip_with("around", "item_around", lambda a, b: a == b),
                 lambda same, before: F.when(same, F.col("at") - before)), lambda s: s.isNotNull())).alias("start"))
@@ -116,7 +121,7 @@ def _hits(docs: DataFrame, items: DataFrame, window: int, text_col: str) -> Data
 
 def contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``n_words, n_hit, items, contaminated`` for every row."""
-    leaks = find_leaks(docs, benchmark, text_col)
+    leaks = _sized(find_leaks(docs, benchmark, text_col), 1 + F.size("items"))
     keys = text_keys(F.col(text_col))
     return (docs.withColumn("n_words", F.size(plain_words(F.col(text_col))).cast("bigint"))
             .withColumn("text_hash", keys[0]).withColumn("text_check", keys[1])
@@ -130,5 +135,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, text_col: str = "text")
     """The documents that share no window with the benchmark, all columns kept."""
     row = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")
     wrapped = docs.select(row, *text_keys(F.col(text_col)))
-    leaks = find_leaks(docs.select(F.col(text_col).alias("text")), benchmark).select("text_hash", "text_check")
+    leaks = _sized(find_leaks(docs.select(F.col(text_col).alias("text")), benchmark).select("text_hash", "text_check"))
     return wrapped.join(leaks, ["text_hash", "text_check"], "left_anti").select("row.*")

@@ -206,7 +206,7 @@ def test_components_of_a_path_a_star_and_a_ring(spark):
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 160)}, **{i: 200 for i in range(200, 203)}}
 
 
-def test_benchmark_leaks_equal_brute_force(spark, docs, none):
+def test_benchmark_leaks_equal_brute_force(spark, docs, none, monkeypatch):
     items = [(1, " ".join(prose(1, 60).split()[10:30])), (2, "known id"), (3, ""), (4, None), (5, prose(2, 500)[900:1500]),
              (5, "unrelated words that no document of this table holds in such an order at all")]
     bench = spark.createDataFrame(items, "item_id bigint, text string")
@@ -231,6 +231,10 @@ def test_benchmark_leaks_equal_brute_force(spark, docs, none):
     assert kept.columns == docs.columns and kept.count() == out.where("not contaminated").count()
     assert decontamination.contamination(docs.drop("text_hash"), bench.limit(0)).where("contaminated").count() == 0
     assert decontamination.decontaminate(none, bench).count() == 0
+    monkeypatch.setattr(decontamination, "BROADCAST_ROWS", -1)  # everything is joined by shuffle
+    shuffled = decontamination.contamination(docs.drop("text_hash"), bench)
+    assert Counter(map(str, shuffled.collect())) == Counter(map(str, out.collect()))
+    assert decontamination.decontaminate(docs, bench).count() == kept.count()
 
 
 def test_every_participant_gets_the_dialogue(spark):
