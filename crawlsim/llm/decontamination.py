@@ -53,12 +53,15 @@ def fingerprints(grams: Column, window: int) -> Column:
 
 def _located(rows: DataFrame, keys: list[str], window: int) -> DataFrame:
     """A row per k-gram of ``words``: its hash, its position and the hashes of
-    the whole windows that contain it, by how far they start before it."""
+    the whole windows that contain it, by how far they start before it. Rows
+    without k-grams give a null, which no join matches."""
+    # A plain posexplode would have every text's k-grams computed before the
+    # joins that leave most texts out, to test whether there are any.
     spread = range(window - gram_words(window) + 1)
     return (rows.select(*keys, window_hashes(F.col("words"), gram_words(window)).alias("grams"),
                         window_hashes(F.col("words"), window).alias("windows"))
             .select(*keys, "windows", fingerprints(F.col("grams"), window).alias("prints"),
-                    F.posexplode("grams").alias("at", "gram"))
+                    F.posexplode_outer("grams").alias("at", "gram"))
             .select(*keys, "prints", "at", "gram",
                     F.array(*[F.get("windows", F.col("at") - o) for o in spread]).alias("around")))
 
