@@ -10,7 +10,9 @@ information content IC(e) of the entity itself, so
     disclosure(t, e) = PMI(t; e) / IC(e)        (1: t identifies e fully)
 
 Terms above a threshold are generalised to their kind of word; those that
-identify an entity almost fully are removed.
+identify an entity almost fully are removed. This holds wherever a term occurs,
+also far from the entity and in texts without it: there the name would still
+lead to the number.
 """
 
 from __future__ import annotations
@@ -90,7 +92,8 @@ def _terms_near(text: Column, spans: Column) -> Column:
 
 
 def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Pairs (entity, term, disclosure) at or above ``GENERALISE_FROM``.
+    """Terms with the greatest ``disclosure`` that each has for any entity, if
+    at or above ``GENERALISE_FROM``.
 
     Everything is counted in documents over the whole input. Copies of one
     context count as one piece of evidence for ``MIN_CONTEXTS``.
@@ -121,12 +124,35 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
     pmi = F.log(F.col("both") * n / (F.greatest("term_docs", "both") * F.greatest("entity_docs", "both")))
     content = F.log(n / F.least(F.col("entity_docs"), n))
     return (pairs.join(totals, "term").join(F.broadcast(size))
-            .select("entity", "term", F.when(content > 0, pmi / content).otherwise(0.0).alias("disclosure"))
+            .groupBy("term").agg(F.max(F.when(content > 0, pmi / content).otherwise(0.0)).alias("disclosure"))
             .where(F.col("disclosure") >= GENERALISE_FROM))
 
 
+def _term_spans(text: Column, entities: Column, terms: Column) -> Column:
+    """Every whole-word occurrence of ``terms`` (``array<struct<term, kind>>``)
+    outside the entities. Only these are gathered, so a long text costs one pass."""
+    def place(words: Column) -> Column:
+        pairs = F.zip_with(F.slice(F.split(text, TERM, -1), 1, F.size(words)), words,
+                           lambda gap, word: F.struct(F.length(gap).alias("gap"), word.alias("word")))
+        start = F.struct(F.lit(0).alias("at"), no_spans().alias("found"))
+
+        def add(acc, pair):
+            first = acc["at"] + pair["gap"]
+            stop = first + F.length(pair["word"])
+            value = F.lower(pair["word"])
+            hits = F.transform(F.filter(terms, lambda t: t["term"] == value), lambda t: F.struct(
+                first.alias("start"), F.lit(len(KINDS)).alias("kind_no"), stop.alias("stop"),
+                t["kind"].alias("kind"), value.alias("value")))
+            return F.struct(stop.alias("at"), F.when(F.size(hits) > 0, F.concat(acc["found"], hits))
+                            .otherwise(acc["found"]).alias("found"))
+
+        return F.aggregate(pairs, start, add, lambda acc: acc["found"])
+
+    return F.filter(let(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), place), lambda t: ~overlaps(t, entities))
+
+
 def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Adds ``pii_spans``: all entity spans and the spans of disclosing terms.
+    """Adds ``pii_spans``: all entity spans and every occurrence of disclosing terms.
 
     A null text counts as empty. Rows are never dropped or merged: what is
     found depends on the text alone, so equal texts get equal spans. Texts are
@@ -135,26 +161,22 @@ def find_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     text = text_or_empty(F.col(text_col))
     one, two = free_name(docs.columns, "text_hash"), free_name(docs.columns, "text_check")
+    hits = free_name(docs.columns, "disclosing")
     plain = docs.select(text.alias("text"))
-    disclosing = disclosing_terms(plain)
-    near = (plain.where(F.col("text").rlike(r"[0-9@]"))
-            .select("text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0)
-            .select(F.xxhash64("text").alias(one), F.hash("text").alias(two),
-                    F.explode(_terms_near(F.col("text"), F.col("spans"))).alias("c"))
-            .select(one, two, "c.entity", F.explode("c.terms").alias("t"))
-            .withColumn("term", F.col("t.value")))
-    flagged = (near.join(disclosing, ["entity", "term"])
-               .groupBy(one, two, "t").agg(F.max("disclosure").alias("d"))
-               .select(one, two, F.struct(
-                   F.col("t.start"), F.col("t.kind_no"), F.col("t.stop"),
-                   F.when(F.col("d") >= REMOVE_FROM, "identifier").otherwise("term").alias("kind"),
-                   F.col("t.value")).alias("t"))
-               .groupBy(one, two).agg(F.collect_list("t").alias("_terms")))
+    disclosing = disclosing_terms(plain).persist()
+    if disclosing.count() <= BROADCAST_TERMS:
+        disclosing = F.broadcast(disclosing)
+    kind = F.when(F.col("disclosure") >= REMOVE_FROM, "identifier").otherwise("term")
+    flagged = (plain.select(F.xxhash64("text").alias(one), F.hash("text").alias(two), F.explode(F.array_distinct(
+                   F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("word"))
+               .select(one, two, F.lower("word").alias("term"))
+               .join(disclosing, "term").select(one, two, "term", kind.alias("kind")).distinct()
+               .groupBy(one, two).agg(F.collect_list(F.struct("term", "kind")).alias(hits)))
     out = free_name(docs.columns, "pii_spans")
+    spans = let(entity_spans(text), lambda found: F.when(F.col(hits).isNull(), found).otherwise(
+        merge_spans(found, _term_spans(text, found, F.col(hits)).cast(SPANS_TYPE))))
     return (docs.withColumn(one, F.xxhash64(text)).withColumn(two, F.hash(text))
-            .join(flagged, [one, two], "left")
-            .withColumn(out, merge_spans(entity_spans(text), F.coalesce("_terms", no_spans()).cast(SPANS_TYPE)))
-            .drop(one, two, "_terms"))
+            .join(flagged, [one, two], "left").withColumn(out, spans).drop(one, two, hits))
 
 
 def generalised(span: Column) -> Column:

@@ -98,6 +98,18 @@ def test_terms_that_give_an_entity_away_are_removed(spark):
             assert clean[i] == text
 
 
+def test_disclosing_terms_are_marked_wherever_they_occur(spark):
+    # Made up for the test: a name known from one address also stands far from it and in a text without it.
+    rows = [(i, f"{prose(i, 12)} ask Zebulon or write to z@site.example.com {prose(i + 50, 12)}") for i in range(30)]
+    rows += [(i, prose(i, 40)) for i in range(100, 400)]
+    rows += [(500, f"é🙂 ZEBULON, {prose(7, 40)} Zebulonia zebulon"),
+             (501, f"{rows[0][1]} {prose(8, 60)} Zebulon")]
+    out = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    got = {r["doc_id"]: [(s["start"], s["stop"]) for s in r["pii_spans"] if s["value"] == "zebulon"] for r in out.collect()}
+    for i, text in rows:
+        assert got[i] == [m.span() for m in re.finditer(r"\bzebulon\b", text, re.I)]
+
+
 def test_secret_spans(docs, none):
     ratios = credentials.fit_character_models(credentials.labelled_samples(docs))
     out = credentials.find_secrets(docs, ratios)
