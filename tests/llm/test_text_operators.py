@@ -264,6 +264,19 @@ def test_every_participant_gets_the_dialogue(spark):
     assert by[1, "cy", 1]["mask"] == [] and len(by[1, "bob", 0]["mask"]) == 2
 
 
+def test_crowded_conversations_are_cut_by_position(spark):
+    # Turns made up for the test: no id and no number, or one number for all.
+    turns = [(None, None, "ann", f"t{i % 1500:04}") for i in range(3000)] + [("", 1, "bob", "same")] * 1100
+    turns += [("", 700, "bob", "later"), ("x", 600, "cy", "calm")]
+    rows = perspectives.rotate_perspectives(spark.createDataFrame(
+        turns, "conv_id string, turn bigint, role string, text string").repartition(5)).collect()
+    by = {(r["conversation"], r["part"]): r for r in rows}
+    assert len(by) == len(rows) and max(r["n_turns"] for r in rows) == perspectives.PART_TURNS
+    said = [w for p in range(6) for w in re.findall(r"t\d{4}", by[None, p]["text"])]
+    assert said == sorted(t[3] for t in turns[:3000])
+    assert [by["", p]["n_turns"] for p in range(4)] == [512, 512, 76, 1] and by["x", 1]["n_turns"] == 1
+
+
 def test_main_text_of_pages(spark):
     menu = "<nav><a>Home</a><a>News</a></nav>"
     article = f"<article><h1>Caf&eacute;</h1><p>{prose(3, 30)}<p>one<b>word</b><br>next</article>"
