@@ -25,6 +25,12 @@ HEX = r"[0-9a-f]{16,}+"
 TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
 #: Characters from + to z, which hold all that a token may contain.
 FIRST_CHAR, N_CHARS = ord("+"), ord("z") - ord("+") + 1
+#: Ordinary words, which are too short to be secrets themselves.
+WORD = r"(?<![\p{L}\p{N}])[A-Za-z]{2,15}+(?![\p{L}\p{N}])"
+#: Characters of each text that the sample of ordinary words is taken from.
+SAMPLE_CHARS = 400
+#: A token with fewer different characters is a ruled line or the like.
+MIN_DIFFERENT = 5
 #: Mean log-likelihood ratio per character (nats) from which a token is a secret.
 MIN_RATIO = 0.5
 
@@ -38,16 +44,21 @@ def rule_spans(text: Column) -> Column:
 
 
 def labelled_samples(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Tokens with a label (``token, random``): values that the patterns catch
-    and text digests written in base64 are random strings; other long tokens
-    without digits are ordinary identifiers."""
+    """Tokens with a label (``token, random``). Random strings are the values
+    that the patterns catch and text digests: in base64, and their letters alone
+    in mixed and in lower case. Ordinary identifiers are words of the texts,
+    joined as names and paths are; long tokens of the texts are not used, since
+    any of them may be a secret."""
     text = text_or_empty(F.col(text_col))
     found = docs.select(text.alias("text"), rule_spans(text).alias("spans"))
     digest = F.regexp_replace(F.base64(F.unhex(F.sha2("text", 256))), "=", "")
-    random = found.select(F.explode(F.concat(F.array(digest), F.transform(
+    letters = F.regexp_replace(digest, "[^A-Za-z]", "")
+    random = found.select(F.explode(F.concat(F.array(digest, letters, F.lower(letters)), F.transform(
         F.filter("spans", lambda s: s["kind"] != "assign"), lambda s: s["value"]))).alias("token"))
-    ordinary = docs.select(F.explode(F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0))).alias("token")) \
-        .where(~F.col("token").rlike("[0-9+/=]"))
+    words = F.regexp_extract_all(F.substring(text, 1, SAMPLE_CHARS), F.lit(WORD), F.lit(0))
+    ordinary = docs.select(words.alias("w")).where(F.size("w") > 1).select(F.explode(F.array(
+        *[F.array_join("w", by) for by in ("", "_", "-", "/")], F.upper(F.array_join("w", "_")),
+        F.array_join(F.transform("w", lambda w: F.initcap(w)), ""))).alias("token"))
     return (random.withColumn("random", F.lit(True))
             .unionAll(ordinary.withColumn("random", F.lit(False))))
 
@@ -99,7 +110,7 @@ def find_secrets(docs: DataFrame, ratios: list[float], text_col: str = "text") -
 
     def more(found: Column) -> Column:
         tokens = F.filter(find_spans(text, TOKEN, "random", len(KINDS)), lambda t: F.when(
-            t["value"].rlike("[0-9]") & ~overlaps(t, found), randomness(t["value"], ratios) >= MIN_RATIO
+            ~overlaps(t, found) & (F.size(F.array_distinct(F.split(t["value"], ""))) >= MIN_DIFFERENT), randomness(t["value"], ratios) >= MIN_RATIO
         ).otherwise(False))
         return merge_spans(found, tokens)
 

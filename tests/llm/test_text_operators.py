@@ -136,6 +136,18 @@ def test_character_models_tell_random_strings_from_names(spark):
     assert right >= 0.95 * held.count()
 
 
+def test_random_strings_of_letters_alone_are_secrets(spark):
+    # The secrets are random letters made up for the test.
+    rng = np.random.default_rng(3)
+    secrets = ["".join(rng.choice(list(letters), 16)) for letters in
+               ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz") for _ in range(20)]
+    names = ["_".join(rng.choice(WORDS, 4)) for _ in range(20)] + ["-" * 40, "garden/window/letter"]
+    texts = spark.createDataFrame([(i, f"{prose(i, 40)} {t}") for i, t in enumerate(secrets + names)], "doc_id bigint, text string")
+    ratios = credentials.fit_character_models(credentials.labelled_samples(texts))
+    got = {s["value"] for r in credentials.find_secrets(texts, ratios).collect() for s in r["secret_spans"]}
+    assert got == set(secrets)
+
+
 def test_quality_counts_and_verdict(docs, none):
     langs = docs.withColumn("lang", F.lit("en"))
     out = text_quality.score_quality(docs, text_quality.fit_references(langs))
