@@ -1,14 +1,14 @@
 """Main text of web pages, told from what a host repeats on its pages.
 
-The pages of a host are parsed into blocks, and their words are joined into one
-long stream. A suffix array over it brings equal passages together, so long
-runs that occur on different pages (menus, notices, footers) are found without
-knowing the host's templates. Runs found on one page only are kept.
-
-Markup settles what repetition cannot: elements that never hold an article
-(menus, forms, adverts) are left out even if unique, and text inside an
-article element stays even if another page quotes or copies it, unless nearly
-every page of the host has it.
+Every run of eight words is counted over all pages of its host, so menus,
+notices and footers are found without knowing the host's templates, on small
+and on very large hosts alike. Text found on one page only is its own.
+
+Markup says how much repetition it takes. Text in an article element may be
+quoted or copied by other pages, so it goes only if a good part of the host's
+pages have it; other text goes if a second page has it. Text marked as page
+furniture (menus, forms, adverts) is left out even if unique, unless a page
+without an article has most of its own words there.
 """
 
 from __future__ import annotations
@@ -26,8 +26,8 @@ from crawlsim.session import ship_package
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-FURNITURE = frozenset("nav header footer aside form script style noscript template head title button select "
-                      "textarea iframe object svg canvas dialog menu".split())
+UNSEEN = frozenset("script style noscript template head title iframe object svg canvas".split())
+FURNITURE = frozenset("nav header footer aside button select textarea dialog menu".split())
 #: Words of a class or id that mark page furniture.
 FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement adbox banner sponsored promo cookie cookies consent notice notices popup modal "
@@ -36,33 +36,38 @@ FURNITURE_NAMES = frozenset(
     "pagination pager".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 ARTICLE = frozenset(["article", "main"])
+#: What markup says of a block. A name is a weaker sign than an element: an
+#: article inside a wrapper with such a name is still an article.
+PLAIN, IN_ARTICLE, NAMED, MARKED, HIDDEN = range(5)
 
-#: Words that a repeated run has at least.
+#: Words of a run that is counted.
 RUN_WORDS = 8
-#: Pages of a host compared with each other at a time; larger hosts are dealt
-#: into groups of about this size by hash.
-GROUP_PAGES = 256
-#: Inside an article only what so large a share of different pages has goes.
-ARTICLE_SHARE, ARTICLE_PAGES = 0.8, 20
-BROADCAST_HOSTS = 100_000
+#: Inside an article a run goes if at least so many pages and so large a share
+#: of the host's different pages have it.
+ARTICLE_PAGES, ARTICLE_SHARE = 5, 0.25
+#: Pages handled together are 2 to the power of this.
+CHUNK_BITS = 8
+#: Runs are counted in ranges of their hashes, one for about so many characters.
+RANGE_CHARS, LEAST_RANGES = 2_000_000, 64
+BROADCAST_ROWS = 100_000
 
 
 class BlockParser(HTMLParser):
-    """Collects blocks of text as (text, inside an article). Furniture is skipped."""
+    """Collects the visible blocks of text as (text, what markup says of it)."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []  # tag, furniture, article
+        self.blocks: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int]] = []
         self.text: list[str] = []
 
-    def _state(self) -> tuple[bool, bool]:
-        return self.open[-1][1:] if self.open else (False, False)
+    def _state(self) -> int:
+        return self.open[-1][1] if self.open else PLAIN
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
         if text:
-            self.blocks.append((text, self._state()[1]))
+            self.blocks.append((text, self._state()))
         self.text = []
 
     def handle_starttag(self, tag, attrs):
@@ -70,13 +75,20 @@ class BlockParser(HTMLParser):
             self._end_block()
         if tag in VOID:
             return
-        furniture, article = self._state()
-        if not furniture:
-            named = dict(attrs)
-            names = re.split(r"[^a-z]+", f"{named.get('class') or ''} {named.get('id') or ''}".lower())
-            furniture = (tag in FURNITURE or "hidden" in named or (named.get("role") or "") in FURNITURE_ROLES
-                         or tag not in ("html", "body", *ARTICLE) and not FURNITURE_NAMES.isdisjoint(names))
-        self.open.append((tag, furniture, article or tag in ARTICLE))
+        state = self._state()
+        if state != HIDDEN:
+            attributes = dict(attrs)
+            words = re.split(r"[^a-z]+", f"{attributes.get('class') or ''} {attributes.get('id') or ''}".lower())
+            named = tag == "form" or tag not in ("html", "body") and not FURNITURE_NAMES.isdisjoint(words)
+            if tag in UNSEEN or "hidden" in attributes:
+                state = HIDDEN
+            elif state == MARKED or tag in FURNITURE or (attributes.get("role") or "") in FURNITURE_ROLES:
+                state = MARKED
+            elif tag in ARTICLE:
+                state = NAMED if state == NAMED and named else IN_ARTICLE
+            elif named:
+                state = NAMED
+        self.open.append((tag, state))
 
     def handle_endtag(self, tag):
         if tag not in INLINE:
@@ -87,7 +99,7 @@ class BlockParser(HTMLParser):
                 break
 
     def handle_data(self, data):
-        if not self._state()[0]:
+        if self._state() != HIDDEN:
             self.text.append(data)
 
     def close(self):
@@ -95,40 +107,27 @@ class BlockParser(HTMLParser):
         self._end_block()
 
 
-def blocks_of(html: str | None) -> list[tuple[str, bool]]:
-    """Blocks of a page. If it has an article, only blocks inside one."""
+def blocks_of(html: str | None) -> list[tuple[str, int]]:
+    """The visible blocks of a page."""
     parser = BlockParser()
     parser.feed(html or "")
     parser.close()
-    inside = [b for b in parser.blocks if b[1]]
-    return inside or parser.blocks
-
-
-def repeated_pages(words: np.ndarray, page: np.ndarray, width: int = RUN_WORDS) -> np.ndarray:
-    """For every word of the joined stream: on how many pages the most widely
-    repeated run of ``width`` words around it occurs.
-
-    The suffixes are sorted by prefix doubling as far as ``width`` words; equal
-    neighbours in that order are occurrences of one run.
-    """
-    n = len(words)
-    rank, have = words.astype(np.int64), 1
-    while have < width:
-        step = min(have, width - have)
-        later = np.full(n, -1, np.int64)
-        later[:n - step] = rank[step:]
-        later[:n - step][page[step:] != page[:n - step]] = -1
-        _, rank = np.unique(rank * (n + 2) + later + 1, return_inverse=True)
-        have += step
-    whole = np.zeros(n, bool)
-    whole[:max(0, n - width + 1)] = page[width - 1:] == page[:max(0, n - width + 1)]
-    pairs = np.unique(rank[whole] * (n + 1) + page[whole])
-    pages = np.bincount(pairs // (n + 1), minlength=n + 1)
-    own = np.where(whole, pages[rank], 0)
-    best = own.copy()
-    for back in range(1, width):
-        best[back:] = np.maximum(best[back:], own[:n - back])
-    return best
+    return parser.blocks
+
+
+def run_hashes(pages: list[list[str]], hosts: list[int]) -> list[np.ndarray]:
+    """For each page a 64-bit hash of each run of ``RUN_WORDS`` words, different
+    for each host. Equal words of all pages are hashed once."""
+    words = pd.util.hash_array(np.array([w for page in pages for w in page], object))
+    hashes, at = [], 0
+    for page, host in zip(pages, hosts):
+        n = max(0, len(page) - RUN_WORDS + 1)
+        run = np.full(n, host % 2 ** 64, np.uint64)
+        for i in range(RUN_WORDS if n else 0):
+            run = (run ^ (run >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) + words[at + i:at + i + n]
+        hashes.append((run ^ (run >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+        at += len(page)
+    return hashes
 
 
 def long_runs(covered: np.ndarray) -> np.ndarray:
@@ -143,49 +142,113 @@ def long_runs(covered: np.ndarray) -> np.ndarray:
     return covered
 
 
-def main_texts(pages: list[str | None]) -> list[str]:
-    """Main texts of pages of one host."""
-    blocks = [blocks_of(html) for html in pages]
-    number: dict[str, int] = {}
-    content: dict[tuple, int] = {}  # copies of a page count as one page
-    words = [[number.setdefault(w, len(number)) for text, _ in page for w in text.split(" ")] for page in blocks]
-    same = [content.setdefault(tuple(w), len(content)) for w in words]
-    sizes = [len(w) for w in words]
-    if not sum(sizes):
-        return [""] * len(pages)
-    # Pages are told apart by their place, also where one is a copy of another.
-    seen = repeated_pages(np.concatenate([np.array(w, np.int64) for w in words]), np.repeat(same, sizes))
-    common = max(ARTICLE_PAGES, ARTICLE_SHARE * len(content))
-    texts, at = [], 0
-    for page in blocks:
-        kept = []
-        for text, article in page:
-            tokens = text.split(" ")
-            pages_with = seen[at:at + len(tokens)]
-            at += len(tokens)
-            drop = long_runs(pages_with >= (common if article else 2))
-            kept.append(" ".join(t for t, d in zip(tokens, drop) if not d) if drop.any() else text)
-        texts.append(" ".join(t for t in kept if t))
-    return texts
+def main_text(blocks: list[tuple[str, int]], run_pages: np.ndarray, host_pages: int) -> str:
+    """Main text of a page, from the number of pages that have each of its runs."""
+    seen = np.zeros(len(run_pages) + RUN_WORDS - 1 if len(run_pages) else 0, np.int64)
+    for i in range(RUN_WORDS if len(run_pages) else 0):
+        part = seen[i:i + len(run_pages)]
+        np.maximum(part, run_pages, out=part)
+    common = max(ARTICLE_PAGES, ARTICLE_SHARE * host_pages)
+    own, at = [], 0
+    repeats = len(seen) > 0 and seen.max() > 1
+    for text, sign in blocks:
+        size = text.count(" ") + 1
+        known = seen[at:at + size]
+        at += size
+        if repeats and len(known) and known.max() > 1:
+            drop = long_runs(known >= (common if sign == IN_ARTICLE else 2))
+            if drop.any():
+                kept = [t for t, d in zip(text.split(" "), drop) if not d]
+                text, size = " ".join(kept), len(kept)
+        own.append((text, size, sign))
+    furniture = sum(size for _, size, sign in own if sign >= NAMED)
+    trusted = (any(sign == IN_ARTICLE for _, _, sign in own)
+               or furniture <= sum(size for _, size, sign in own if sign < NAMED))
+    return " ".join(text for text, _, sign in own if text and (sign < NAMED or not trusted))
+
+
+def _unpack(page: str) -> list[tuple[str, int]]:
+    return [(line[1:], int(line[0])) for line in page.split("\n")] if page else []
+
+
+def _words(blocks: list[tuple[str, int]]) -> list[str]:
+    return [w for text, _ in blocks for w in text.split(" ")]
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
                       text_col: str = "text") -> DataFrame:
     """Replaces ``html_col`` by ``text_col``, for every row of ``pages``. Null or
     empty pages give an empty text; pages without a host are compared with each
-    other."""
+    other. Pages that differ in furniture only count as one."""
     ship_package(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
-    large = (pages.groupBy(host.alias("_host")).count().where(F.col("count") > GROUP_PAGES)
-             .select("_host", F.ceil(F.col("count") / GROUP_PAGES).alias("_groups")))
-    if large.count() <= BROADCAST_HOSTS:
-        large = F.broadcast(large)
-    dealt = (pages.withColumn("_host", host).join(large, "_host", "left")
-             .withColumn("_group", F.pmod(F.xxhash64(url_col, html_col), F.coalesce("_groups", F.lit(1)))))
     rest = [c for c in pages.columns if c != html_col]
 
-    def extract(group: pd.DataFrame) -> pd.DataFrame:
-        return group[rest].assign(**{text_col: main_texts(group[html_col].to_list())})
-
+    @F.pandas_udf("page string, content string")
+    def parse(html: pd.Series) -> pd.DataFrame:
+        found = [blocks_of(h) for h in html]
+        return pd.DataFrame({
+            "page": ["\n".join(f"{sign}{text}" for text, sign in blocks) for blocks in found],
+            "content": [" ".join(t for t, sign in blocks if sign < NAMED) or " ".join(t for t, _ in blocks)
+                        for blocks in found]})
+
+    # Kept, because row numbers must stay the same and parsing is the dearest step.
+    parsed = (pages.select(*rest, F.xxhash64(host).alias("_host"), parse(html_col).alias("_p"))
+              .select(*rest, "_host", F.col("_p.page").alias("_page"), F.xxhash64("_host", "_p.content").alias("_content"))
+              .withColumn("_row", F.monotonically_increasing_id())
+              .withColumn("_chunk", F.shiftright("_row", CHUNK_BITS)).persist())
+    chars = parsed.agg(F.sum(F.length("_page"))).first()[0] or 0
+    ranges = max(LEAST_RANGES, chars // RANGE_CHARS)
+    contents = parsed.groupBy("_host", "_content").agg(F.min("_row").alias("_first"), F.count("*").alias("n"))
+
+    def small(table: DataFrame) -> DataFrame:
+        return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+    copied = small(contents.where("n > 1").select("_content", "_first"))
+    sizes = small(contents.groupBy("_host").agg(F.count("*").alias("_host_pages")))
+    counted = parsed.join(copied, "_content", "left").select(
+        "_chunk", "_host", "_page", F.coalesce(F.col("_row") == F.col("_first"), F.lit(True)).alias("_counts"))
+
+    def runs_of_chunks(batches):
+        edges = np.array([(i << 64) // ranges for i in range(1, ranges)], np.uint64)
+        for batch in batches:
+            for chunk, group in batch.groupby("_chunk"):
+                each = [np.unique(r) for r in run_hashes([_words(_unpack(p)) for p in group["_page"]], group["_host"])]
+                runs, place = np.unique(np.concatenate(each), return_inverse=True)
+                n = np.bincount(place, np.repeat(group["_counts"].to_numpy(float), [len(e) for e in each]), len(runs))
+                cuts = [0, *np.searchsorted(runs, edges), len(runs)]
+                rows = [(i, chunk, runs[a:b].tobytes(), n[a:b].astype(np.uint32).tobytes())
+                        for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if b > a]
+                yield pd.DataFrame(rows, columns=["range", "_chunk", "runs", "n"])
+
+    def repeated(group: pd.DataFrame) -> pd.DataFrame:
+        runs = np.frombuffer(b"".join(group["runs"]), np.uint64)
+        _, place = np.unique(runs, return_inverse=True)
+        n = np.bincount(place, np.frombuffer(b"".join(group["n"]), np.uint32))[place].astype(np.int64)
+        rows, at = [], 0
+        for chunk, packed in zip(group["_chunk"], group["runs"]):
+            part = slice(at, at + len(packed) // 8)
+            at = part.stop
+            often = n[part] > 1
+            if often.any():
+                rows.append((chunk, runs[part][often].tobytes(), n[part][often].tobytes()))
+        return pd.DataFrame(rows, columns=["_chunk", "runs", "n"])
+
+    def extract(group: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        runs = np.frombuffer(b"".join(found["runs"]), np.uint64)
+        order = np.argsort(runs)
+        runs = np.append(runs[order], np.uint64(0))
+        n = np.append(np.frombuffer(b"".join(found["n"]), np.int64)[order], 0)
+        texts = []
+        pages_blocks = [_unpack(page) for page in group["_page"]]
+        hashes = run_hashes([_words(blocks) for blocks in pages_blocks], group["_host"])
+        for blocks, own, host_pages in zip(pages_blocks, hashes, group["_host_pages"]):
+            at = np.searchsorted(runs[:-1], own)
+            texts.append(main_text(blocks, np.where(runs[at] == own, n[at], 0), host_pages))
+        return group[rest].assign(**{text_col: texts})
+
+    hits = (counted.mapInPandas(runs_of_chunks, "range int, _chunk bigint, runs binary, n binary")
+            .groupBy("range").applyInPandas(repeated, "_chunk bigint, runs binary, n binary"))
     schema = pages.select(*rest, F.lit("").alias(text_col)).schema
-    return dealt.groupBy("_host", "_group").applyInPandas(extract, schema)
+    return (parsed.join(sizes, "_host").select(*rest, "_chunk", "_host", "_page", "_host_pages").groupBy("_chunk")
+            .cogroup(hits.groupBy("_chunk")).applyInPandas(extract, schema))

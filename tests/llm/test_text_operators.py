@@ -305,6 +305,23 @@ def test_main_text_of_pages(spark):
     assert main_text.extract_main_text(df.limit(0)).count() == 0
 
 
+def test_repetition_over_the_whole_host_decides_with_markup(spark):
+    notice, rare = prose(900, 14), prose(901, 14)
+    rows = [(i, f"<div>{prose(i, 30)}</div>" + f"<p>{rare}</p>" * (i in (3, 590))) for i in range(600)]
+    want = {i: prose(i, 30) for i in range(600)}
+    page = {  # a story beside teasers, an article in a wrapper named for its sidebar, a story in a form
+        1000: f"<div>{prose(1000, 40)}</div><article>Teaser</article>",
+        1001: f"<div class='content has-sidebar'><article>{prose(1001, 40)}</article></div>",
+        1002: f"<form><p>{prose(1002, 40)}</p></form>"}
+    want |= {1000: f"{prose(1000, 40)} Teaser", 1001: prose(1001, 40), 1002: prose(1002, 40)}
+    rows = [(i, "http://large.example/", h) for i, h in [*rows, *page.items()]]
+    for i in range(2000, 2040):  # half of the articles carry a notice
+        rows.append((i, "http://half.example/", f"<article><p>{prose(i, 30)}</p>{f'<p>{notice}</p>' * (i % 2)}</article>"))
+        want[i] = prose(i, 30)
+    df = spark.createDataFrame(rows, "page_id bigint, url string, html string").repartition(4)
+    assert {r["page_id"]: r["text"] for r in main_text.extract_main_text(df).collect()} == want
+
+
 def test_language_of_held_out_texts(spark, sf01, docs):
     table = spark.read.parquet(f"{sf01}/documents.parquet").where("n_chars > 60").select("doc_id", "text", "lang")
     model = language_id.train(language_id.labelled_sample(table.where("doc_id % 3 != 1"), rows=100), steps=250)
