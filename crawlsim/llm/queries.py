@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crawlsim.llm import (byte_pairs, credentials, decontamination, graded_quality, language_id, main_text,
-                          near_copies, personal_data, perspectives, text_quality)
+                          impact_search, near_copies, personal_data, perspectives, text_quality)
 from crawlsim.llm.spans import count_kind, render_spans
 from crawlsim.sources.tables import read_table
 
@@ -101,3 +101,9 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     model = graded_quality.fit(docs.join(F.broadcast(chosen), "doc_id"))
     return graded_quality.score_grades(docs, model).select(
         "doc_id", "expected_grade", "top_chance", (F.col("top_chance") >= graded_quality.MIN_TOP_CHANCE).alias("kept"))
+
+
+def top_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner products for every fiftieth vector."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    return impact_search.top_inner_products(vectors, F.col("vec_id") % 50 == 0)
