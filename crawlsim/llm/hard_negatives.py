@@ -29,8 +29,8 @@ LEAF_ROWS = 128
 CHILDREN = 16
 #: Bounds of a window without bounds.
 LOWEST, HIGHEST = -(1 << 62), 1 << 62
-FOUND = pa.schema([("query_id", pa.int64()), ("window", pa.int64()), ("window_score", pa.int64()),
-                   ("row_id", pa.int64()), ("score", pa.int64())])
+FOUND = pa.schema([(c, pa.int64()) for c in (
+    "query_id", "window", "positive_id", "positive_score", "row_id", "score")])
 
 
 def packed_order(vectors: np.ndarray, leaf_rows: int = LEAF_ROWS) -> np.ndarray:
@@ -104,9 +104,9 @@ def _best_rows(anchors: DataFrame, blocks: int, rows: DataFrame, slab: Column, s
                same_label: bool) -> DataFrame:
     """The first ``k`` rows for every window of every anchor, with their ``rank``.
 
-    ``anchors``: ``query_id, vector, label, windows array<struct<id, score, low,
-    high>>``; ``rows``: ``row_id, vector, label``. Rows with the anchor's id never
-    count. A window's ``id`` and ``score`` come back as ``window, window_score``.
+    ``anchors``: ``query_id, vector, label, windows array<struct<window,
+    positive_id, positive_score, low, high>>``; ``rows``: ``row_id, vector, label``.
+    Rows with the anchor's id never count.
     """
     def search(some: pa.Table, theirs: pa.Table) -> pa.Table:
         wanted, vectors = fast_and_exact(matrix(some), matrix(theirs))
@@ -118,7 +118,7 @@ def _best_rows(anchors: DataFrame, blocks: int, rows: DataFrame, slab: Column, s
             low, high = (np.array([w[side] for w in windows], np.int64) for side in ("low", "high"))
             allowed = ((labels == label) == same_label) & (ids != of)
             for w, (names, scores) in zip(windows, tree.best(query, k, low, high, ids, allowed)):
-                same = [np.full(len(names), v) for v in (of, w["id"], w["score"])]
+                same = [np.full(len(names), v) for v in (of, w["window"], w["positive_id"], w["positive_score"])]
                 out.append((*same, names, scores))
         return pa.table([np.concatenate(c) for c in zip(*out)], schema=FOUND)
 
@@ -165,18 +165,17 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
     slabs, blocks = tile_count(rows), block_count(anchors)
     slab = _slab(rows, slabs)
 
-    def window(id_: Column, score: Column, low: Column, high: Column) -> Column:
-        return F.struct(*[c.cast("bigint").alias(n) for c, n in zip(
-            (id_, score, low, high), ("id", "score", "low", "high"))])
+    def window(*values: Column) -> Column:
+        names = ("window", "positive_id", "positive_score", "low", "high")
+        return F.struct(*[v.cast("bigint").alias(n) for v, n in zip(values, names)])
 
-    everything = F.array(window(F.lit(0), F.lit(0), F.lit(LOWEST), F.lit(HIGHEST)))
+    everything = F.array(window(*map(F.lit, (0, 0, 0, LOWEST, HIGHEST))))
     alike = _best_rows(anchors.withColumn("windows", everything), blocks, rows, slab, slabs, positives, True)
     low, high = F.col("score") * low_percent, F.col("score") * high_percent
     near_positive = alike.groupBy("query_id").agg(F.collect_list(window(
-        F.col("row_id"), F.col("score"), (low + F.pmod(-low, F.lit(100))) / 100,
+        F.col("rank"), F.col("row_id"), F.col("score"), (low + F.pmod(-low, F.lit(100))) / 100,
         (high - F.pmod(high, F.lit(100))) / 100)).alias("windows"))
     others = _best_rows(anchors.join(near_positive, "query_id"), blocks, rows, slab, slabs, negatives, False)
     return others.select(
-        F.col("query_id").alias("anchor_id"), F.col("window").alias("positive_id"), "rank",
-        F.col("row_id").alias("negative_id"), F.col("window_score").alias("positive_score"),
-        F.col("score").alias("negative_score"))
+        F.col("query_id").alias("anchor_id"), "positive_id", "rank", F.col("row_id").alias("negative_id"),
+        "positive_score", F.col("score").alias("negative_score"))
