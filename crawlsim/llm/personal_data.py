@@ -109,18 +109,12 @@ def disclosing_terms(docs: DataFrame, text_col: str = "text") -> DataFrame:
              .groupBy("entity", "term", "context").count()
              .groupBy("entity", "term").agg(F.sum("count").alias("both"), F.count("*").alias("contexts"))
              .where(F.col("contexts") >= MIN_CONTEXTS)
-             .join(entities, "entity").persist())
-    terms = pairs.select("term").distinct()
-    words = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
-        F.lower(text), F.lit(TERM), F.lit(0)))).alias("term"))
-    n_terms = terms.count()
-    if n_terms <= BROADCAST_TERMS:
-        words = words.join(F.broadcast(terms), "term", "left_semi")
-    totals = words.groupBy("term").agg(F.count("*").alias("term_docs"))
+             .join(entities, "entity"))
+    # Words are counted before the join: it then makes one row per term, however common the term.
+    totals = docs.select(F.explode(F.array_distinct(F.regexp_extract_all(
+        F.lower(text), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").agg(F.count("*").alias("term_docs"))
     size = docs.agg(F.count("*").alias("n"))
     n = F.col("n")
-    if n_terms == 0:  # no word needs counting
-        totals = pairs.select("term", F.lit(1).cast("bigint").alias("term_docs"))
     pmi = F.log(F.col("both") * n / (F.greatest("term_docs", "both") * F.greatest("entity_docs", "both")))
     content = F.log(n / F.least(F.col("entity_docs"), n))
     return (pairs.join(totals, "term").join(F.broadcast(size))
