@@ -20,6 +20,7 @@ import os
 import re
 from array import array
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -88,7 +89,8 @@ class Transducer:
         # A hypothesis: last finished token, trie node of the token in
         # progress, finished tokens not yet emitted. A state holds them by where
         # the token in progress began; the last one has just finished a token.
-        self.hypotheses = [((-1, ROOT, ()),)]
+        # They lie flat in one tuple, which takes a third of the memory.
+        self.hypotheses = [(-1, ROOT, ())]
         self.numbers = {self.hypotheses[0]: 0}
         self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
 
@@ -133,7 +135,8 @@ class Transducer:
         next_node, ends, inner, pairs = self.next_node, self.ends, self.inner, self.pairs
         found = []
         closed = None  # exactly one way to end a token here is right
-        for last, node, waiting in self.hypotheses[state]:
+        known = iter(self.hypotheses[state])
+        for last, node, waiting in zip(known, known, known):
             node = next_node.get(node << 8 | byte)
             if node is None:
                 continue
@@ -152,7 +155,7 @@ class Transducer:
         if agreed:
             n = len(agreed)
             found = [(last, node, w[n:]) for last, node, w in found]
-        target = tuple(found)
+        target = tuple(chain.from_iterable(found))
         number = self.numbers.get(target)
         if number is None:
             number = self.numbers[target] = len(self.hypotheses)
@@ -171,7 +174,7 @@ class Transducer:
             state, emitted = move if move is not None else self._move(state, byte)
             if emitted:
                 out.extend(emitted)
-        out.extend(self.hypotheses[state][-1][2])  # the way that ends here
+        out.extend(self.hypotheses[state][-1])  # the way that ends here
         return out
 
 
