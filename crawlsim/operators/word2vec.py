@@ -21,6 +21,7 @@ VECTOR_SIZE = 100
 MIN_COUNT = 5
 SEED = 42
 ITERATIONS = 3
+REGULARISATION = 0.3
 WINDOW_SIZE = 5
 # Words per block of the factorisation, and the least number of blocks.
 BLOCK_WORDS = 50_000
@@ -86,12 +87,16 @@ def train_word_vectors(sentences: DataFrame, tokens_col: str = "tokens",
         # Logarithms keep the few most common pairs from ruling the fit.
         weights = cooccurrences(corpus, vocabulary, window_size).withColumn("weight", F.log1p("n").cast("float"))
         blocks = max(LEAST_BLOCKS, -(-size // BLOCK_WORDS))
-        model = ALS(rank=vector_size, maxIter=max_iter, implicitPrefs=True, regParam=0.01, seed=seed,
+        model = ALS(rank=vector_size, maxIter=max_iter, implicitPrefs=True, regParam=REGULARISATION, seed=seed,
                     numUserBlocks=blocks, numItemBlocks=blocks, userCol="a", itemCol="b",
                     ratingCol="weight").fit(weights)
         folder = fresh_dir(spark, "word-vectors")
-        (model.userFactors.join(vocabulary, "id")
-         .select("word", F.col("features").cast("array<double>").alias("vector")).write.parquet(folder))
+        # A word has one vector as itself and one as company. Their sum is close to
+        # that of words in the same company and of the company itself.
+        company = model.itemFactors.select("id", F.col("features").alias("company"))
+        both = F.zip_with("features", "company", lambda x, y: x.cast("double") + y.cast("double"))
+        (vocabulary.join(model.userFactors.join(company, "id"), "id")
+         .select("word", both.alias("vector")).write.parquet(folder))
         return spark.read.parquet(folder)
     finally:
         corpus.unpersist()
