@@ -9,8 +9,9 @@ executors; Spark does the partitioning, the shuffles and the final ranking.
 * A bounded batch of queries (size checked before it is shipped) is
   broadcast; every candidate partition keeps a running top-k per query and
   emits only ``k`` rows per query, so candidates are never shuffled.
-* An unbounded query set is split into blocks on both sides; each
-  (query block, candidate block) pair is one cogroup task that emits its
+* An unbounded query set is searched cluster by cluster (``clusters``), leaving
+  out clusters too far away to matter. Queries and candidates of a cluster are
+  split into blocks; each pair of blocks is one cogroup task that emits its
   local top-k. Only top-k rows reach the final ranking window.
 * Pages with identical vectors score identically, so all-pages searches run
   on distinct vectors and keep at most ``k`` members (smallest ids) of each.
@@ -158,7 +159,7 @@ def _query_chunks(table: pa.Table) -> list[tuple]:
     return chunks
 
 
-def _by_length(batch: pa.RecordBatch):
+def by_length(batch: pa.RecordBatch):
     """``(length, row numbers, matrix)`` for every length of non-null vectors in a batch."""
     vecs = batch.column("vector")
     lens = pc.fill_null(pc.list_value_length(vecs), -1).to_numpy(zero_copy_only=False)
@@ -174,7 +175,7 @@ def _broadcast_scorer(bc, k, low_precision=False):
                 for _, ids, _, _ in queries]
         for batch in batches:
             page_ids = batch.column("page_id").to_numpy(zero_copy_only=False)
-            for d, rows, cmat in _by_length(batch):
+            for d, rows, cmat in by_length(batch):
                 ids = page_ids[rows]
                 for n, (length, _, qmat, qnorm) in enumerate(queries):
                     if length != d:
@@ -203,7 +204,7 @@ def score_all_pages(queries: DataFrame, pages: DataFrame) -> DataFrame:
     def score(batches):
         for batch in batches:
             ids = batch.column("page_id").to_numpy(zero_copy_only=False)
-            parts = list(_by_length(batch))
+            parts = list(by_length(batch))
             for length, qids, qmat, qnorm in bc.value:
                 scores = np.full((len(qids), len(ids)), np.nan)
                 for d, rows, cmat in parts:
@@ -286,7 +287,8 @@ def top_k_cosine(queries: DataFrame, candidates: DataFrame, k: int = TOP_K,
         bc = spark.sparkContext.broadcast(_query_chunks(probe.toArrow()))
         partial = c.mapInArrow(_broadcast_scorer(bc, k, low_precision), PARTIAL_SCHEMA)
         return final_rank(partial, k)
-    return final_rank(blocked_partial_top_k(q, c, k, block_rows, low_precision), k)
+    from crawlsim.operators.clusters import clustered_partial_top_k  # builds on this module
+    return final_rank(clustered_partial_top_k(q, c, k, cluster_rows=block_rows, low_precision=low_precision), k)
 
 
 def block_pair_top_k(qs: DataFrame, cs: DataFrame, keys: list[str], k: int,
@@ -320,14 +322,6 @@ def block_pairs(qs: DataFrame, cs: DataFrame, keys: list[str], scorer, schema: s
             .applyInArrow(scorer, schema))
 
 
-def blocked_partial_top_k(q: DataFrame, c: DataFrame, k: int,
-                          block_rows: int = BLOCK_ROWS,
-                          low_precision: bool = False) -> DataFrame:
-    """Local top-k rows of every (query block, candidate block) pair, with
-    both sides split into blocks of about ``block_rows`` rows."""
-    return block_pair_top_k(*split_into_blocks(q, c, block_rows), ["d"], k, low_precision)
-
-
 def split_into_blocks(q: DataFrame, c: DataFrame,
                       block_rows: int = BLOCK_ROWS) -> tuple[DataFrame, DataFrame]:
     """Both sides with the numbers of blocks that :func:`block_pairs` needs."""

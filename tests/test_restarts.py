@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crawlsim.functions.text import strip_ws
+from crawlsim.operators import clusters
 from crawlsim.operators.approx import approx_top_k_all_pages
 from crawlsim.operators.search import top_k_all_pages
 from crawlsim.plans import embed, ingest, similar, upsert
@@ -91,11 +92,16 @@ def test_stripping_takes_linear_time(spark):
     assert time.perf_counter() - start < 10
 
 
-@pytest.mark.parametrize("bits", [6, 18])
-def test_hashed_search_gives_full_results(spark, sf01, bits):
-    vectors = T.page_vectors(spark, sf01)
+def test_approximate_search_leaves_most_clusters_out(spark, monkeypatch):
+    """Full lists and 90% recall, though few pages are compared with all others."""
+    vectors = T.page_vectors(spark, os.path.join(data_root(), "sf0.1"))
+    visited, visits = [], clusters._visits
+    monkeypatch.setattr(clusters, "_visits", lambda *a: visited.append(visits(*a)) or visited[-1])
     exact = {(r["query_id"], r["rank"]): r["similarity"] for r in top_k_all_pages(vectors).collect()}
-    got = approx_top_k_all_pages(vectors, bits=bits).collect()
+    got = approx_top_k_all_pages(vectors, cluster_rows=32).collect()
     assert {(r["query_id"], r["rank"]) for r in got} == set(exact)
     last = {q: s for (q, _), s in sorted(exact.items())}
     assert sum(r["similarity"] >= last[r["query_id"]] - 1e-9 for r in got) >= 0.9 * len(got)
+    others = visited[0].select("cluster").distinct().count() - 1
+    everywhere = visited[0].groupBy("query_id").count().where(F.col("count") >= others).count()
+    assert others > 30 and everywhere < 0.1 * vectors.select("vector").distinct().count()

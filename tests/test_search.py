@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from crawlsim.operators import embedding as E
+from crawlsim.operators import clusters
 from crawlsim.operators import search as S
 from crawlsim.operators.approx import approx_top_k_all_pages
 from crawlsim.operators.sequence import exclusive_running_sum, inclusive_running_max
@@ -108,19 +109,31 @@ def _brute_top_k(rows, k=10):
     return out
 
 
-def test_hashed_search_without_bits_is_exact(spark):
+def test_one_cluster_is_exact(spark):
     pages = _random_pages(spark)
     exact = S.top_k_all_pages(pages, 10).collect()
-    hashed = approx_top_k_all_pages(pages.repartition(4), 10, bits=0, block_rows=37).collect()
+    approx = approx_top_k_all_pages(pages.repartition(4), 10).collect()
     key = lambda r: (r["query_id"], r["rank"], r["page_id"], round(r["similarity"], 9))
-    assert sorted(map(key, exact)) == sorted(map(key, hashed))
+    assert sorted(map(key, exact)) == sorted(map(key, approx))
 
 
-def test_hashed_search_recall_against_brute_force(spark):
+def test_clusters_rule_each_other_out_without_loss(spark, monkeypatch):
+    """All rows equal the full search, though far fewer pairs are compared."""
+    rows, pages = _clustered_pages(spark)
+    visited, visits = [], clusters._visits
+    monkeypatch.setattr(clusters, "_visits", lambda *a: visited.append(visits(*a)) or visited[-1])
+    queries = S.usable(pages).select(F.col("page_id").alias("query_id"), "vector")
+    got = S.top_k_cosine(queries, pages.repartition(6), 10, max_broadcast_cells=0, block_rows=20).collect()
+    truth = {(q, n + 1, p) for q, best in _brute_top_k(rows).items() for n, (p, _) in enumerate(best)}
+    assert {(r["query_id"], r["rank"], r["page_id"]) for r in got} == truth and len(got) == len(truth)
+    centres = -(-queries.count() // 20)
+    assert visited[0].count() < 0.3 * centres * queries.count()
+
+
+def test_approx_search_recall_against_brute_force(spark):
     rows, pages = _clustered_pages(spark)
     truth = _brute_top_k(rows)
-    got = approx_top_k_all_pages(pages.repartition(6), 10, bands=12, bits=6,
-                                 block_rows=64).collect()
+    got = approx_top_k_all_pages(pages.repartition(6), 10, cluster_rows=64).collect()
     by_query = {}
     for r in got:
         by_query.setdefault(r["query_id"], []).append(r)
