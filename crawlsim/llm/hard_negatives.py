@@ -162,7 +162,8 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, id_col: str = "ve
         .where("row_id is not null and label is not null"), "vector", scale)
     anchors = one_per_id(rows.where("anchor").select(F.col("row_id").alias("query_id"), "vector", "label"))
     rows = rows.drop("anchor")
-    slabs, blocks = tile_count(rows), block_count(anchors)
+    slabs = tile_count(rows)
+    blocks = block_count(anchors, slabs)
     slab = _slab(rows, slabs)
 
     def window(*values: Column) -> Column:

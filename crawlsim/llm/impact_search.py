@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crawlsim.llm.vector_tiles import (block_count, fast_and_exact, matrix, one_per_id, search_tiles, tile_count,
+from crawlsim.llm.vector_tiles import (EXACT_BITS, block_count, matrix, one_per_id, search_tiles, tile_count,
                                        whole_vectors)
 
 #: Segments per dimension, about.
@@ -24,7 +24,7 @@ SEGMENTS = 32
 #: The possible members are counted so many times while segments are processed.
 LOOKS = 8
 #: Share of rows that is cheaper to score exactly than to narrow down further.
-FEW = 1 / 32
+FEW = 1 / 4
 #: An accumulator holds a sum in its low bits and the number of dimensions above.
 SUM_BITS = 50
 FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
@@ -38,6 +38,7 @@ class ImpactIndex:
         low, high = int(vectors.min()), int(vectors.max())
         width = max(1, -(-(high - low + 1) // segments))
         self.limit = max(abs(low), abs(high))
+        self.doubles = vectors.astype(np.float64)
         parts = []
         for d, column in enumerate(vectors.T):
             order = np.argsort(column, kind="stable")
@@ -59,8 +60,9 @@ class ImpactIndex:
         return self.ids[rows[first]], scores[first]
 
     def _exact(self, query: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        some, wanted = fast_and_exact(self.vectors[rows], query)
-        return (some @ wanted).astype(np.int64)
+        if self.limit * int(np.abs(query).max()) * len(query) < 1 << EXACT_BITS:
+            return (self.doubles[rows] @ query.astype(np.float64)).astype(np.int64)
+        return self.vectors[rows] @ query
 
     def _possible(self, query: np.ndarray, k: int, leave_out: int | None) -> np.ndarray:
         """Rows that can be among the best ``k``, proven by their bounds."""
@@ -119,7 +121,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
         return pa.table([np.concatenate(c) for c in zip(*out)], schema=FOUND)
 
     tiles = tile_count(rows)
-    found = search_tiles(queries, block_count(queries), rows, F.pmod(F.xxhash64("vec_id"), F.lit(tiles)), tiles,
+    found = search_tiles(queries, block_count(queries, tiles), rows, F.pmod(F.xxhash64("vec_id"), F.lit(tiles)), tiles,
                          search, FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

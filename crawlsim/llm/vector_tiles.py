@@ -20,9 +20,10 @@ from crawlsim.session import ship_package
 
 #: Components per tile: 128 MB as 64-bit numbers, whatever the vectors' length.
 TILE_CELLS = 16_000_000
-#: Tiles are not made smaller than this to have work for every core.
-LEAST_TILE_ROWS = 4096
-QUERY_ROWS = 4096
+#: Tiles are not made smaller than this to have work for every core: an index over
+#: few rows costs almost as much to search as one over many. Queries are split instead.
+LEAST_TILE_ROWS = 16_384
+QUERY_ROWS, LEAST_QUERY_ROWS = 4096, 64
 #: Whole numbers of up to so many bits are exact as doubles, which multiply faster.
 EXACT_BITS = 53
 
@@ -49,8 +50,10 @@ def tile_count(rows: DataFrame) -> int:
     return max(1, -(-size["cells"] // TILE_CELLS), min(2 * cores, size["n"] // LEAST_TILE_ROWS))
 
 
-def block_count(queries: DataFrame) -> int:
-    return max(1, -(-queries.count() // QUERY_ROWS))
+def block_count(queries: DataFrame, tiles: int) -> int:
+    """How many blocks bound the queries of a task and give every core some work."""
+    n, cores = queries.count(), queries.sparkSession.sparkContext.defaultParallelism
+    return max(1, -(-n // QUERY_ROWS), min(-(-2 * cores // tiles), n // LEAST_QUERY_ROWS))
 
 
 def search_tiles(queries: DataFrame, blocks: int, rows: DataFrame, tile: Column, tiles: int,
