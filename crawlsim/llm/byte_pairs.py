@@ -81,7 +81,7 @@ class Transducer:
                 node = self.next_node[key]
             self.ends[node] = rank
         self.inner = {key >> 8 for key in self.next_node}  # nodes that lead on
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}  # by left << 32 | right
         self.built: dict[int, tuple[list[int], list[int]]] = {}
         self._restart()
 
@@ -92,7 +92,8 @@ class Transducer:
         # They lie flat in one tuple, which takes a third of the memory.
         self.hypotheses = [(-1, ROOT, ())]
         self.numbers = {self.hypotheses[0]: 0}
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        # By state << 8 | byte: most states have one move, too few for a table each.
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}
 
     def _spines(self, token: int) -> tuple[list[int], list[int]]:
         if token not in self.built:
@@ -101,11 +102,11 @@ class Transducer:
 
     def compatible(self, left: int, right: int) -> bool:
         """Whether ``right`` may follow ``left`` (-1: the start of the text)."""
-        known = self.pairs.get((left, right))
+        known = self.pairs.get(left << 32 | right)
         if known is None:
             if len(self.pairs) >= MAX_PAIRS:
                 self.pairs.clear()
-            known = self.pairs[left, right] = self._stay_apart(left, right)
+            known = self.pairs[left << 32 | right] = self._stay_apart(left, right)
         return known
 
     def _stay_apart(self, left: int, right: int) -> bool:
@@ -144,7 +145,7 @@ class Transducer:
                 found.append((last, node, waiting))
             token = ends[node]
             if closed is None and token >= 0:
-                fits = pairs.get((last, token))
+                fits = pairs.get(last << 32 | token)
                 if fits or fits is None and self.compatible(last, token):
                     closed = (token, ROOT, (*waiting, token))
         found.append(closed)
@@ -160,8 +161,7 @@ class Transducer:
         if number is None:
             number = self.numbers[target] = len(self.hypotheses)
             self.hypotheses.append(target)
-            self.moves.append({})
-        move = self.moves[state][byte] = (number, agreed)
+        move = self.moves[state << 8 | byte] = (number, agreed)
         return move
 
     def encode(self, text: bytes) -> list[int]:
@@ -170,7 +170,7 @@ class Transducer:
         out: list[int] = []
         state, moves = 0, self.moves
         for byte in text:
-            move = moves[state].get(byte)
+            move = moves.get(state << 8 | byte)
             state, emitted = move if move is not None else self._move(state, byte)
             if emitted:
                 out.extend(emitted)
