@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crawlsim.llm.columns import free_name
-from crawlsim.session import fresh_dir, ship_package
+from crawlsim.session import ship_package
 
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small "
                    "span strike strong sub sup time tt u var wbr".split())
@@ -256,9 +256,13 @@ def _cuts(chars: list[int]) -> list[tuple[int, int]]:
 
 
 def parsed_chunks(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
-    """The visible blocks of all pages, in compressed chunks of pages, written to
-    a table: parsing is the dearest step, and chunks must keep their numbers. Per
-    page there is a hash of its host and one of its host and content."""
+    """The visible blocks of all pages, in compressed chunks of pages, kept because
+    parsing is the dearest step. Per page there is a hash of its host and one of its
+    host and content.
+
+    Partitions are sorted first. A chunk that is lost is then made again with the
+    same pages and number, and pages of one host share chunks, so that what they
+    repeat is counted before it is shuffled."""
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c != html_col]
 
@@ -278,13 +282,12 @@ def parsed_chunks(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
                      pa.array([content], pa.list_(pa.string())), pa.array([sum(map(len, content))], pa.int64())],
                     names=["pages", "hosts", "content", "chars"])
 
-    folder = fresh_dir(pages.sparkSession, "page-blocks")
-    (pages.select(*rest, html_col, F.xxhash64(host).alias(free_name(pages.columns, "host")))
-     .mapInArrow(parse, "pages binary, hosts array<bigint>, content array<string>, chars bigint")
-     .select(F.monotonically_increasing_id().alias("chunk"), "pages", "hosts", "chars",
-             F.zip_with("hosts", "content", lambda h, c: F.xxhash64(h, c)).alias("contents"))
-     .write.parquet(folder))
-    return pages.sparkSession.read.parquet(folder)
+    host_col, html_hash = free_name(pages.columns, "host"), free_name(pages.columns, "html_hash")
+    return (pages.select(*rest, html_col, F.xxhash64(host).alias(host_col), F.xxhash64(html_col).alias(html_hash))
+            .sortWithinPartitions(host_col, url_col, html_hash).drop(html_hash)
+            .mapInArrow(parse, "pages binary, hosts array<bigint>, content array<string>, chars bigint")
+            .select(F.monotonically_increasing_id().alias("chunk"), "pages", "hosts", "chars",
+                    F.zip_with("hosts", "content", lambda h, c: F.xxhash64(h, c)).alias("contents")).persist())
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
