@@ -262,7 +262,8 @@ def parsed_chunks(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
 
     Partitions are sorted first. A chunk that is lost is then made again with the
     same pages and number, and pages of one host share chunks, so that what they
-    repeat is counted before it is shuffled."""
+    repeat is counted before it is shuffled. What is kept is dealt by chunk, which
+    spares the later joins by chunk from moving pages again."""
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)), F.lit(""))
     rest = [c for c in pages.columns if c != html_col]
 
@@ -283,11 +284,13 @@ def parsed_chunks(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
                     names=["pages", "hosts", "content", "chars"])
 
     host_col, html_hash = free_name(pages.columns, "host"), free_name(pages.columns, "html_hash")
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (pages.select(*rest, html_col, F.xxhash64(host).alias(host_col), F.xxhash64(html_col).alias(html_hash))
             .sortWithinPartitions(host_col, url_col, html_hash).drop(html_hash)
             .mapInArrow(parse, "pages binary, hosts array<bigint>, content array<string>, chars bigint")
             .select(F.monotonically_increasing_id().alias("chunk"), "pages", "hosts", "chars",
-                    F.zip_with("hosts", "content", lambda h, c: F.xxhash64(h, c)).alias("contents")).persist())
+                    F.zip_with("hosts", "content", lambda h, c: F.xxhash64(h, c)).alias("contents"))
+            .repartition(tasks, "chunk").persist())
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
