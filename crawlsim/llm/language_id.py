@@ -25,8 +25,6 @@ SEGMENT = 64
 BATCH = 2048
 #: Labelled rows per language, and characters taken from a random place of each.
 SAMPLE_ROWS, SAMPLE_CHARS = 400, 500
-#: At most so many languages (the largest) are learned.
-MAX_LANGUAGES = 1000
 UNDETERMINED = "und"
 
 
@@ -153,20 +151,23 @@ class LanguageModel:
 
 def labelled_sample(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
                     rows: int = SAMPLE_ROWS, chars: int = SAMPLE_CHARS) -> list[tuple[str, str]]:
-    """Up to ``rows`` pieces of text per language, chosen by hash of the text."""
+    """Pieces of up to ``rows`` different texts per language, chosen by hash of the text."""
     order = Window.partitionBy("lang").orderBy("h", "piece")
     where = F.pmod(F.xxhash64(F.lit("place"), text_col), F.greatest(F.length(text_col) - chars, F.lit(1)))
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()) \
         .withColumn("lang", F.col(lang_col).cast("string"))
-    sizes = known.groupBy("lang").agg(F.count("*").alias("size")).orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES)
+    # Copies of a text count once, or a few texts with many copies could all miss
+    # the share that is let through. The table has a row per language, far less than
+    # the sample that is returned.
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64(text_col)).alias("size"))
     # About eight times the rows wanted are let through to the ranking, so what
     # it gathers per language does not grow with the input.
     share = F.pmod(F.xxhash64(F.lit("share"), text_col), F.lit(1 << 30)) / (1 << 30)
-    picked = (known.join(F.broadcast(sizes), "lang").where(share * F.col("size") < 8 * rows)
+    picked = (known.select("lang", text_col).join(F.broadcast(sizes), "lang").where(share * F.col("size") < 8 * rows)
               .where(F.col(text_col).rlike(r"\p{L}"))
               .select("lang", F.xxhash64(text_col).alias("h"),
                       F.substring(F.col(text_col), where.cast("int") + 1, F.lit(chars)).alias("piece"))
-              .withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows))
+              .distinct().withColumn("n", F.row_number().over(order)).where(F.col("n") <= rows))
     return [(r["lang"], r["piece"]) for r in picked.orderBy("lang", "n").collect()]
 
 

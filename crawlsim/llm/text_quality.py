@@ -23,7 +23,6 @@ CHARACTER_CLASSES = [r"\p{Ll}+", r"\p{Lu}+", r"[\x20\x09-\x0D]+", r"[.,;:?'()\-]
                      r"\p{N}+", r"\p{L}+"]
 SHORT_WORD = r"(?<!\p{L})\p{L}{1,5}(?!\p{L})"
 COMMON_WORDS = 12
-MAX_LANGUAGES = 200
 REPEAT_WIDTH = 8
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -51,8 +50,7 @@ def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
 
     Counted over every document with a language and a text. Only words of up
     to five letters can become common words, so the counted vocabulary stays
-    small. At most ``MAX_LANGUAGES`` languages (the largest) are returned, so
-    the result is bounded whatever the input.
+    small. The result grows with the number of languages, not of documents.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"))
@@ -61,7 +59,7 @@ def fit_references(docs: DataFrame, text_col: str = "text", lang_col: str = "lan
                            F.size(words_of(F.col("text"))).alias("n"))
     classes = (counted.groupBy("lang")
                .agg(F.sum("n").alias("n_words"), *[F.sum(F.col("c")[i]).alias(f"c{i}") for i in range(size)])
-               .where("n_words > 0").orderBy(F.desc("n_words"), "lang").limit(MAX_LANGUAGES).collect())
+               .where("n_words > 0").orderBy(F.desc("n_words"), "lang").collect())
     if not classes:
         return []
     words = (known.select("lang", F.explode(F.regexp_extract_all(

@@ -331,6 +331,14 @@ def test_language_of_held_out_texts(spark, sf01, docs):
     assert all(r["lang_pred"] == "und" and r["score"] == 0 for r in odd.values())
 
 
+def test_every_language_gives_a_sample_however_many_copies(spark):
+    copies = spark.range(20_000).selectExpr("'xx' AS lang", "concat('copied text ', id % 2) AS text")
+    other = spark.range(3000).selectExpr("'yy' AS lang", "concat('text of its own ', id) AS text")
+    sample = language_id.labelled_sample(copies.unionByName(other), rows=20)
+    assert sorted(t for lang, t in sample if lang == "xx") == ["copied text 0", "copied text 1"]
+    assert len({t for lang, t in sample if lang == "yy"}) == 20
+
+
 def test_grades_of_held_out_texts(spark, docs):
     # Rated texts made up for the test: the more weeds, the lower the grade.
     rows = [(i, prose(i, 60) + " weeds" * (i % 3 == 0) + " thorns weeds" * (i % 3 == 1), [1, 0, 2][i % 3]) for i in range(900)]
