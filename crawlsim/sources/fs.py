@@ -21,6 +21,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs_and_path(spark, path)
+    return bool(fs.getFileStatus(p).isDirectory())
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: str):
     """The Parquet table at ``path``, or no rows if nothing was committed yet.
 

@@ -28,7 +28,8 @@ from crawlsim.sources.tables import WARC_RECORDS_SCHEMA, WET_RECORDS_SCHEMA
 WARC_STREAM_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "headers", "content"]
 WET_STREAM_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "refers_to",
                       "headers", "content"]
-
+WARC_SCHEMA = ("path string, record_no bigint, warc_type string, target_uri string, "
+               "headers map<string,string>, content binary")
 
 KEY_SCHEMA = "path string, record_no bigint"
 

@@ -10,14 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crawlsim.session import fresh_dir
+from crawlsim.sources import fs
 from crawlsim.sources.tables import (WARC_RECORDS, WARC_RECORDS_SCHEMA, WET_RECORDS,
-                                     WET_RECORDS_SCHEMA)
+                                     WET_RECORDS_SCHEMA, table_path)
 from crawlsim.streaming import ingest as SI
 from crawlsim.streaming import titles as ST
 
 
+def table_stream(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Stream the files of a table, which is a folder or a single file."""
+    path = table_path(data_dir, name)
+    if fs.is_folder(spark, path):
+        return SI.record_stream(spark, path, schema)
+    return SI.record_stream(spark, data_dir, schema, f"{name}.parquet")
+
+
 def _warc_stream(spark, data_dir):
-    return SI.record_stream(spark, data_dir, WARC_RECORDS_SCHEMA, f"{WARC_RECORDS}.parquet")
+    return table_stream(spark, data_dir, WARC_RECORDS, WARC_RECORDS_SCHEMA)
 
 
 def _wet_stream(spark, data_dir):
@@ -28,7 +37,7 @@ def job_stream_ingest_warc(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_warc")
     SI.stream_ingest(_warc_stream(spark, data_dir), root + "/warc_data",
                      root + "/checkpoint", "warc")
-    return spark.read.parquet(root + "/warc_data").select(*SI.WARC_STREAM_COLUMNS)
+    return fs.read_or_empty(spark, root + "/warc_data", SI.WARC_SCHEMA).select(*SI.WARC_STREAM_COLUMNS)
 
 
 def job_stream_ingest_wet(spark: SparkSession, data_dir: str) -> DataFrame:
