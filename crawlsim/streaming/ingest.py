@@ -30,6 +30,8 @@ WET_STREAM_COLUMNS = ["path", "record_no", "warc_type", "target_uri", "refers_to
                       "headers", "content"]
 WARC_SCHEMA = ("path string, record_no bigint, warc_type string, target_uri string, "
                "headers map<string,string>, content binary")
+WET_SCHEMA = ("path string, record_no bigint, warc_type string, target_uri string, "
+              "refers_to string, headers map<string,string>, content string")
 
 KEY_SCHEMA = "path string, record_no bigint"
 

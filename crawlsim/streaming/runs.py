@@ -30,7 +30,7 @@ def _warc_stream(spark, data_dir):
 
 
 def _wet_stream(spark, data_dir):
-    return SI.record_stream(spark, data_dir, WET_RECORDS_SCHEMA, f"{WET_RECORDS}.parquet")
+    return table_stream(spark, data_dir, WET_RECORDS, WET_RECORDS_SCHEMA)
 
 
 def job_stream_ingest_warc(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def job_stream_ingest_wet(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_wet")
     SI.stream_ingest(_wet_stream(spark, data_dir), root + "/wet_data",
                      root + "/checkpoint", "wet")
-    return spark.read.parquet(root + "/wet_data").select(*SI.WET_STREAM_COLUMNS)
+    return fs.read_or_empty(spark, root + "/wet_data", SI.WET_SCHEMA).select(*SI.WET_STREAM_COLUMNS)
 
 
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

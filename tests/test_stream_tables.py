@@ -2,7 +2,7 @@
 
 import pytest
 
-from crawlsim.sources.tables import WARC_RECORDS_SCHEMA
+from crawlsim.sources.tables import WARC_RECORDS_SCHEMA, WET_RECORDS_SCHEMA
 from crawlsim.streaming import runs
 
 URI = ("WARC-Target-URI", "http://a.example/")
@@ -29,3 +29,14 @@ def test_warc_load_of_a_folder(spark, save):
 
 def test_warc_load_of_nothing(spark, save):
     assert runs.job_stream_ingest_warc(spark, save("warc_records", [], WARC_RECORDS_SCHEMA)).collect() == []
+
+
+def test_wet_load_of_a_folder(spark, save):
+    rows = [(path, n, headers, f"text {n}") for path, n, headers, _ in WARC]
+    got = runs.job_stream_ingest_wet(spark, save("wet_records", rows, WET_RECORDS_SCHEMA))
+    assert sorted((r.path, r.record_no, r.content) for r in got.collect()) == [
+        ("one.gz", 0, "text 0"), ("one.gz", 1, "text 1")]
+
+
+def test_wet_load_of_nothing(spark, save):
+    assert runs.job_stream_ingest_wet(spark, save("wet_records", [], WET_RECORDS_SCHEMA)).collect() == []
