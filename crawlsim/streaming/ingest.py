@@ -98,6 +98,7 @@ def stream_ingest(stream: DataFrame, sink: str, checkpoint: str, kind: str = "wa
 
 
 COUNT_COLUMNS = ["path", "records_seen", "records_loaded"]
+COUNT_SCHEMA = "path string, records_seen bigint, records_loaded bigint"
 
 
 def count_new_records(batch: DataFrame, sink: str) -> None:

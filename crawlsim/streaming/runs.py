@@ -50,7 +50,7 @@ def job_stream_ingest_wet(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_counts")
     SI.stream_counts(_warc_stream(spark, data_dir), root + "/counts", root + "/checkpoint")
-    return spark.read.parquet(root + "/counts").select(*SI.COUNT_COLUMNS)
+    return fs.read_or_empty(spark, root + "/counts", SI.COUNT_SCHEMA).select(*SI.COUNT_COLUMNS)
 
 
 def stream_title_extraction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,3 +40,12 @@ def test_wet_load_of_a_folder(spark, save):
 
 def test_wet_load_of_nothing(spark, save):
     assert runs.job_stream_ingest_wet(spark, save("wet_records", [], WET_RECORDS_SCHEMA)).collect() == []
+
+
+def test_counts_of_a_folder(spark, save):
+    got = runs.stream_ingest_counts(spark, save("warc_records", WARC, WARC_RECORDS_SCHEMA))
+    assert sorted(map(tuple, got.collect())) == [("one.gz", 2, 2), ("two.gz", 1, 0)]
+
+
+def test_counts_of_nothing(spark, save):
+    assert runs.stream_ingest_counts(spark, save("warc_records", [], WARC_RECORDS_SCHEMA)).collect() == []
