@@ -57,4 +57,4 @@ def stream_title_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_dir(spark, "stream_titles")
     ST.stream_titles(_warc_stream(spark, data_dir), root + "/staged", root + "/titles",
                      root + "/checkpoint")
-    return spark.read.parquet(root + "/titles").select(*ST.TITLE_COLUMNS)
+    return fs.read_or_empty(spark, root + "/titles", ST.TITLE_SCHEMA).select(*ST.TITLE_COLUMNS)

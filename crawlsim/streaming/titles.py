@@ -26,6 +26,7 @@ from crawlsim.operators.titles import (assign_chunks, chunk_texts, chunk_titles,
 from crawlsim.sources import fs
 
 TITLE_COLUMNS = ["path", "record_no", "uri", "title"]
+TITLE_SCHEMA = "path string, record_no bigint, uri string, title string"
 STAGED_SCHEMA = "path string, record_no bigint, is_request boolean, uri string, text string"
 KEY_SCHEMA = "path string, record_no bigint"
 

@@ -49,3 +49,12 @@ def test_counts_of_a_folder(spark, save):
 
 def test_counts_of_nothing(spark, save):
     assert runs.stream_ingest_counts(spark, save("warc_records", [], WARC_RECORDS_SCHEMA)).collect() == []
+
+
+def test_titles_of_a_folder(spark, save):
+    got = runs.stream_title_extraction(spark, save("warc_records", WARC, WARC_RECORDS_SCHEMA))
+    assert [tuple(r) for r in got.collect()] == [("one.gz", 0, "http://a.example/", "One")]
+
+
+def test_titles_of_nothing(spark, save):
+    assert runs.stream_title_extraction(spark, save("warc_records", [], WARC_RECORDS_SCHEMA)).collect() == []
