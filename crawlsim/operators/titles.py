@@ -159,7 +159,8 @@ def assign_chunks(fields: DataFrame) -> DataFrame:
     starts = fields.select(*KEY, F.when(F.col("is_request"), F.col("record_no"))
                            .alias("start"))
     starts = inclusive_running_max(starts, "path", "record_no", "start", "chunk")
-    return (fields.join(starts.select(*KEY, "chunk"), KEY)
+    # One row per record: too many to pass through the driver in a broadcast.
+    return (fields.join(starts.select(*KEY, "chunk").hint("merge"), KEY)
             .filter(F.col("chunk").isNotNull()))
 
 

@@ -66,7 +66,8 @@ def embed_pages(records: DataFrame, word_vectors: DataFrame,
     read, de-duplicated and grouped into pages once rather than three times.
     """
     titles = page_titles(records).persist(StorageLevel.MEMORY_AND_DISK)
-    pages = vectors_for_titles(titles, word_vectors, fallback)
+    # A broadcast passes through the driver, again in every run; a merge join does not.
+    pages = vectors_for_titles(titles.hint("merge"), word_vectors.hint("merge"), fallback)
     if numbers is None:
         numbers = archive_numbers(pages)
     return with_page_ids(pages, numbers).select(*PAGE_COLUMNS)
