@@ -34,3 +34,20 @@ def test_equal_scores_go_to_the_smaller_id():
     right = pa.table({"page_id": pa.array(np.arange(6000)[::-1]), "cvec": pa.array([[float(i % 7 + 1)] * 3 for i in range(6000)])})
     left = pa.table({"query_id": pa.array([5]), "qvec": pa.array([[1.0, 1.0, 1.0]])})
     assert S._block_scorer(4)(left, right).column("page_id").to_pylist() == [0, 1, 2, 3]
+
+
+def test_many_queries_against_one_batch():
+    rng = np.random.default_rng(2)
+    a, left = vectors(rng, 3000, ("query_id", "vector"))
+    b, right = vectors(rng, 10_000, ("page_id", "vector"))
+
+    class Sent:
+        value = S._query_chunks(left.append_column("d", pa.array([20] * 3000)))
+    tracemalloc.start()
+    got = pa.Table.from_batches(S._broadcast_scorer(Sent, 10)(right.to_batches())).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60e6  # a matrix of 1024 x 10,000 doubles alone is 82 MB
+    cosines = (a[7] / np.linalg.norm(a[7])) @ (b / np.linalg.norm(b, axis=1)[:, None]).T
+    want = np.lexsort((np.arange(10_000), -np.round(cosines, 6)))[:10]
+    assert got[got.query_id == 7].page_id.tolist() == want.tolist()
