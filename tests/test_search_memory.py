@@ -51,3 +51,14 @@ def test_many_queries_against_one_batch():
     cosines = (a[7] / np.linalg.norm(a[7])) @ (b / np.linalg.norm(b, axis=1)[:, None]).T
     want = np.lexsort((np.arange(10_000), -np.round(cosines, 6)))[:10]
     assert got[got.query_id == 7].page_id.tolist() == want.tolist()
+
+
+def test_vectors_of_a_batch_are_copied_once():
+    rows = np.random.default_rng(4).normal(size=(10_000, 100))
+    batch = pa.record_batch([pa.array(list(rows))], names=["vector"])
+    tracemalloc.start()
+    [(length, _, matrix)] = S.by_length(batch)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert length == 100 and (matrix == rows).all()
+    assert peak < 2e6  # Arrow holds the one copy; a second one is 8 MB
