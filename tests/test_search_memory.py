@@ -53,6 +53,22 @@ def test_many_queries_against_one_batch():
     assert got[got.query_id == 7].page_id.tolist() == want.tolist()
 
 
+def test_blocks_are_scored_without_copies_of_their_vectors():
+    rng = np.random.default_rng(3)
+    b = rng.normal(size=(16_000, 100))
+    right = pa.concat_tables([pa.table({"page_id": pa.array(np.arange(at, at + 4000)), "cvec": pa.array(list(b[at:at + 4000]))})
+                              for at in range(0, 16_000, 4000)])
+    left = pa.table({"query_id": right.column("page_id").slice(0, 5000), "qvec": right.column("cvec").slice(0, 5000)})
+    tracemalloc.start()
+    got = S._block_scorer(10)(left, right).to_pandas()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 24e6  # the vectors of both blocks alone are 17 MB
+    cosines = b @ b[4321] / (np.linalg.norm(b, axis=1) * np.linalg.norm(b[4321]))
+    want = np.lexsort((np.arange(16_000), -np.round(cosines, 6)))[:10]
+    assert got[got.query_id == 4321].page_id.tolist() == want.tolist()
+
+
 def test_vectors_of_a_batch_are_copied_once():
     rows = np.random.default_rng(4).normal(size=(10_000, 100))
     batch = pa.record_batch([pa.array(list(rows))], names=["vector"])
