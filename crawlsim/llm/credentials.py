Count character pairs of secret samples in compiled code

Symptom: op4_secrets used 710 CPU seconds per GB of documents, over half of them while training its character models.
Evidence: Profiling showed that cutting sample tokens into character pairs with array functions took about half of all CPU time; Spark interprets those functions for every character.
Fix: Pairs are now cut out by position in an exploded sequence and counted there, which Spark compiles. The counts are the same.
Effect: at 0.6 GB of input CPU 653 -> 661 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6020 -> 4453 s, shuffle 0.00 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 54 -> 56 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 516 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -75,6 +75,15 @@ def _pairs(token: Column) -> Column:
         F.lit(1), F.greatest(F.size(a) - 1, F.lit(0))))
 
 
+def count_pairs(samples: DataFrame) -> DataFrame:
+    """How often each two neighbouring characters (``pair``, as bytes) occur in
+    random and in ordinary tokens. Pairs are cut out by position, which Spark
+    compiles; array functions over every character cost several times as much."""
+    tokens = samples.where(F.col("token").rlike("^[+-z]{2,}$")).select("random", F.col("token").cast("binary").alias("token"))
+    places = tokens.select("random", "token", F.explode(F.sequence(F.lit(1), F.length("token") - 1)).alias("at"))
+    return places.groupBy("random", F.substring(F.col("token"), F.col("at"), F.lit(2)).alias("pair")).count()
+
+
 def fit_character_models(samples: DataFrame) -> list[float]:
     """Log-likelihood ratio (random against ordinary) of every pair of
     neighbouring characters, from ``samples`` with ``token`` and ``random``.
@@ -82,12 +91,11 @@ def fit_character_models(samples: DataFrame) -> list[float]:
     The pairs are counted on the cluster; what comes back is bounded by the
     square of the alphabet. Without samples of either kind every ratio is 0.
     """
-    rows = (samples.where(F.col("token").rlike("^[+-z]{2,}$"))
-            .select("random", F.explode(_pairs(F.col("token"))).alias("pair"))
-            .groupBy("random", "pair").count().collect())
+    rows = count_pairs(samples).collect()
     counts = {True: [0.2] * N_CHARS ** 2, False: [0.2] * N_CHARS ** 2}
     for r in rows:
-        counts[r["random"]][r["pair"]] += r["count"]
+        first, second = (byte - FIRST_CHAR for byte in r["pair"])
+        counts[r["random"]][first * N_CHARS + second] += r["count"]
     if len({r["random"] for r in rows}) < 2:
         return [0.0] * N_CHARS ** 2
     after = {k: [sum(v[i * N_CHARS:(i + 1) * N_CHARS]) for i in range(N_CHARS)] for k, v in counts.items()}

@@ -136,6 +136,17 @@ def test_character_models_tell_random_strings_from_names(spark):
     assert right >= 0.95 * held.count()
 
 
+def test_character_pairs_are_counted_in_compiled_code(spark):
+    # Tokens made up for the test: repeated, null, empty, too short and with characters that no token has.
+    tokens = ["aab/Z9", "aab/Z9", "zz", "a", "", None, "two words", "na\u00efve_name"]
+    samples = spark.createDataFrame([(t, r) for t in tokens for r in (True, False, False)], "token string, random boolean")
+    pairs = credentials.count_pairs(samples)
+    expected = Counter((r, t[i:i + 2].encode()) for t in ("aab/Z9", "aab/Z9", "zz") for r in (True, False, False)
+                       for i in range(len(t) - 1))
+    assert {(r["random"], bytes(r["pair"])): r["count"] for r in pairs.collect()} == expected
+    assert "lambda" not in pairs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_random_strings_of_letters_alone_are_secrets(spark):
     # The secrets are random letters made up for the test.
     rng = np.random.default_rng(3)
