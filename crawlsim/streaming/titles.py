Put streamed titles together once when a source is drained

Symptom: stream_title_extraction read 642,115 rows to take titles from 60,013 records, and shuffled 427 MB.
Evidence: Every batch scanned the staged records about seven times to find complete chunks; the flush after the last batch then put all chunks together again and dropped the titles already written.
Fix: A run that drains its source only stages records in its batches, and the flush emits all titles. Tables not written yet are no longer joined. A query that keeps running still emits after every batch, and first emits what a stopped drain left behind.
Effect: at 1 GB of input CPU 598 -> 429 s, shuffle 4.35 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.84 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 171 -> 136 MB; at 6 GB of input CPU 5504 -> 3749 s, shuffle 26.32 -> 15.63 GB, spill 0.00 -> 0.00 GB, read 47.83 -> 19.13 GB, longest task 30 -> 21 s, peak JVM execution memory of a task 226 -> 203 MB; with hot keys, at 1 GB of input CPU 699 -> 380 s, shuffle 4.35 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 1.84 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 171 -> 136 MB.

@@ -3,16 +3,18 @@
 A page's title needs its whole chunk (the request record and the records
 after it up to the next request), but records arrive in any order. Each
 micro-batch stages its new records (repeats dropped against what is already
-staged), then re-examines only the archives it touched and emits the chunks
-that have become complete:
+staged). A query that keeps running then re-examines only the archives the
+batch touched and emits the chunks that have become complete:
 
 * the chunk's records are contiguous from its request, and
 * the record right after its last one is the archive's next request.
 
 The last chunk of an archive has no next request; it is emitted by
-:func:`flush_titles` once the input is known to be complete (an
-``availableNow`` run does this when it drains the source). Emitted pages are
-anti-joined against the output, so replayed batches never duplicate rows.
+:func:`flush_titles` once the input is known to be complete. An
+``availableNow`` run does this when it has drained the source, so its batches
+only stage records, and all chunks are put together once, at the end. Emitted
+pages are anti-joined against the output, so replayed batches never duplicate
+rows.
 """
 
 from __future__ import annotations
@@ -44,15 +46,26 @@ def _complete_chunks(staged: DataFrame, final: bool) -> DataFrame:
     return members.join(contiguous.select("path", "chunk"), ["path", "chunk"], "left_semi")
 
 
+def _not_held(rows: DataFrame, table: str, paths: list[str] | None) -> DataFrame:
+    """The ``rows`` whose keys ``table`` lacks. It is partitioned by archive, so
+    only ``paths`` (all if None) are read; before its first write nothing is."""
+    spark = rows.sparkSession
+    if not fs.exists(spark, table):
+        return rows
+    held = fs.read_or_empty(spark, table, KEY_SCHEMA)
+    if paths is not None:
+        held = held.filter(F.col("path").isin(paths))
+    return rows.join(held, KEY, "left_anti")
+
+
 def emit_titles(spark: SparkSession, staging: str, out: str,
                 paths: list[str] | None, final: bool = False) -> None:
     """Append titles of newly complete chunks of ``paths`` (all if None). Both
     tables are partitioned by archive, so only those archives are read."""
     staged = fs.read_or_empty(spark, staging, STAGED_SCHEMA)
-    written = fs.read_or_empty(spark, out, KEY_SCHEMA)
     if paths is not None:
-        staged, written = (t.filter(F.col("path").isin(paths)) for t in (staged, written))
-    titles = chunk_titles(chunk_texts(_complete_chunks(staged, final))).join(written, KEY, "left_anti")
+        staged = staged.filter(F.col("path").isin(paths))
+    titles = _not_held(chunk_titles(chunk_texts(_complete_chunks(staged, final))), out, paths)
     titles.select(*TITLE_COLUMNS).write.mode("append").partitionBy("path").parquet(out)
 
 
@@ -68,11 +81,13 @@ def stream_titles(stream: DataFrame, staging: str, out: str, checkpoint: str,
     spark = stream.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        paths = [r["path"] for r in batch.select("path").distinct().collect()]
-        held = fs.read_or_empty(spark, staging, KEY_SCHEMA).filter(F.col("path").isin(paths))
-        new = page_record_fields(batch).join(held, KEY, "left_anti")
+        paths = None
+        if not once or fs.exists(spark, staging):  # else there is nothing to narrow down
+            paths = [r["path"] for r in batch.select("path").distinct().collect()]
+        new = _not_held(page_record_fields(batch), staging, paths)
         new.write.mode("append").partitionBy("path").parquet(staging)
-        emit_titles(spark, staging, out, paths)
+        if not once:
+            emit_titles(spark, staging, out, paths)
 
     q = (stream.writeStream.foreachBatch(process)
          .option("checkpointLocation", checkpoint))
@@ -80,4 +95,6 @@ def stream_titles(stream: DataFrame, staging: str, out: str, checkpoint: str,
         q.trigger(availableNow=True).start().awaitTermination()
         flush_titles(spark, staging, out)
         return None
+    if fs.exists(spark, staging):  # a drained run that was stopped before its flush
+        emit_titles(spark, staging, out, None)
     return q.start()

@@ -167,6 +167,30 @@ def test_stream_titles_out_of_order(spark, sf01, tmp_folder):
     assert rows_of(got, ST.TITLE_COLUMNS) == rows_of(page_titles(T.warc_records(spark, sf01)))
 
 
+def test_drained_titles_are_put_together_once(spark, sf01, tmp_folder, monkeypatch):
+    _split_shuffled(f"{sf01}/warc_records.parquet", tmp_folder + "/in", 3, seed=4)
+    stream = SI.record_stream(spark, tmp_folder + "/in", WARC_RECORDS_SCHEMA, max_files=1)
+    places = [f"{tmp_folder}/{name}" for name in ("staged", "titles", "ck")]
+    calls, emit = [], ST.emit_titles
+    monkeypatch.setattr(ST, "emit_titles", lambda *a, **b: calls.append(b) or emit(*a, **b))
+    with monkeypatch.context() as stopped:  # the run ends after its last batch, before the flush
+        stopped.setattr(ST, "flush_titles", lambda *a: None)
+        ST.stream_titles(stream, *places)
+    assert not calls
+
+    ST.stream_titles(stream, *places, once=False).stop()
+    every = page_titles(T.warc_records(spark, sf01))
+    last = {r["path"]: r["last"] for r in every.groupBy("path").agg(F.max("record_no").alias("last")).collect()}
+    complete = [r for r in every.select(*ST.TITLE_COLUMNS).collect() if r["record_no"] != last[r["path"]]]
+    got = spark.read.parquet(places[1]).select(*ST.TITLE_COLUMNS).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, complete)) != []
+
+    calls.clear()
+    ST.stream_titles(stream, *places)
+    assert calls == [{"final": True}]
+    assert rows_of(spark.read.parquet(places[1]), ST.TITLE_COLUMNS) == rows_of(every)
+
+
 def test_embed_new_archives_holds_every_page_once(spark, sf01, tmp_folder):
     listing, records = T.crawl_files(spark, sf01), T.warc_records(spark, sf01)
     words = T.word_vectors(spark, sf01)
