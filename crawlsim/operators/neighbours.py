@@ -52,11 +52,12 @@ def most_similar_others(named: DataFrame, name: str, k: int = S.TOP_K) -> DataFr
 def top_k_other_vectors(vectors: DataFrame, k: int = S.TOP_K) -> DataFrame:
     """For every usable page the ``k`` best pages whose vector differs from its
     own: ``(query_id, rank, page_id, similarity)``."""
-    groups, members, candidates = S.distinct_candidates(vectors, k)
-    # At most k candidates share the query's vector, so the best 2k hold enough others.
-    top = S.top_k_cosine(groups.select(F.col("vid").alias("query_id"), "vector"),
-                         candidates.select("page_id", "vector"), 2 * k)
-    others = (top.drop("rank").join(members, "page_id").filter("vid != query_id").drop("vid"))
+    groups, members, _ = S.distinct_candidates(vectors, k)
+    # Each vector stands for its smallest page id. A vector behind k others has k pages
+    # ahead of all of its own, so the best k others hold every page that can rank.
+    top = S.top_k_cosine(groups.select(F.col("vid").alias("query_id"), "vector"), None, k + 1)
+    others = (top.filter("page_id != query_id").select("query_id", F.col("page_id").alias("vid"), "similarity")
+              .join(S.first_members(members, k), "vid").drop("vid"))
     return S.to_members(members, S.final_rank(others, k))
 
 

@@ -1,6 +1,7 @@
 """Embedding and exact cosine search on hand-built vectors."""
 
 import random
+import re
 
 import numpy as np
 
@@ -10,6 +11,7 @@ from crawlsim.operators import embedding as E
 from crawlsim.operators import clusters
 from crawlsim.operators import search as S
 from crawlsim.operators.approx import approx_top_k_all_pages
+from crawlsim.operators.neighbours import top_k_other_vectors
 from crawlsim.operators.sequence import exclusive_running_sum, inclusive_running_max
 
 VOCAB = [("red", [1.0, 0.0]), ("blue", [0.0, 1.0]), ("MS", [3.0, 4.0]), ("anti", [-1.0, 0.0])]
@@ -70,6 +72,40 @@ def test_broadcast_and_blocked_paths_agree(spark):
     assert all(r["rank"] > 1 or round(r["similarity"], 6) == 1.0 for r in a)
 
 
+def test_vectors_searched_among_themselves(spark):
+    rng = np.random.default_rng(11)
+    rows = [(i, rng.normal(size=4 + i % 2).tolist()) for i in range(300)] + [(300, None), (301, [0.0] * 4)]
+    queries = spark.createDataFrame(rows, "query_id bigint, vector array<double>")
+    expected = S.top_k_cosine(queries, queries.withColumnRenamed("query_id", "page_id"), 5).drop("similarity").collect()
+    for limits in ({}, {"max_broadcast_cells": 0, "block_rows": 20}):
+        got = S.top_k_cosine(queries.repartition(5), None, 5, **limits).drop("similarity").collect()
+        assert sorted(got) == sorted(expected) and len(got) == 1500
+
+
+def test_pages_find_their_vector_without_moving_it(spark):
+    nan, inf = float("nan"), float("inf")
+    vectors = [[0.0, 1.0], [-0.0, 1.0], [1.0, 0.0], [0.0, 1.0], [nan, 1.0], [nan, 1.0], [None, 1.0], [1.0, None],
+               [None, 1.0], [inf, 1.0], [1.0], [0.0, 1.0, 0.0], [0.1 + 0.2, 1.0], [0.3, 1.0], None, [0.0, 0.0], []]
+    pages = spark.createDataFrame(list(enumerate(vectors)), "page_id bigint, vector array<double>")
+    groups, members, candidates = S.distinct_candidates(pages, 2)
+    assert dict(members.collect()) == {0: 0, 1: 0, 2: 2, 3: 0, 4: 4, 5: 4, 6: 6, 7: 7, 8: 6, 9: 9, 10: 10, 11: 11, 12: 12, 13: 13}
+    assert sorted(r["page_id"] for r in candidates.collect()) == [0, 1, 2, 4, 5, 6, 7, 8, 9, 10, 11, 12, 13]
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"Join \[([^#(]+)", plan)) == {"digest"}
+
+
+def test_others_of_vectors_with_many_copies(spark):
+    rng = np.random.default_rng(5)
+    distinct = rng.normal(size=(9, 3))
+    rows = [(i, distinct[rng.integers(9)].tolist()) for i in range(120)]
+    got = {}
+    for r in top_k_other_vectors(spark.createDataFrame(rows, "page_id bigint, vector array<double>"), 4).collect():
+        got.setdefault(r["query_id"], {})[r["rank"]] = r["page_id"]
+    for i, v in rows:
+        score = {j: round(np.dot(v, w) / np.linalg.norm(v) / np.linalg.norm(w), 6) for j, w in rows if w != v}
+        assert [got[i][n] for n in range(1, 5)] == sorted(score, key=lambda j: (-score[j], j))[:4]
+
+
 def test_unusable_queries_find_nothing(spark):
     pages = _random_pages(spark, n=40)
     queries = spark.createDataFrame([(1, None), (2, [0.0] * 8)],
